@@ -165,3 +165,14 @@ def fitted_features(df: DataFrame, stats: FeatureStats, keep: list[str] | None =
         *[F.col(f + "__code").alias(f) for f in CATEGORICAL_FEATURES],
         *[boolean_value(F.col(f)).alias(f) for f in BOOLEAN_FEATURES],
     )
+
+
+def with_fitted_features(df: DataFrame, stats: FeatureStats, prefix: str = "_f_") -> DataFrame:
+    """Add the 15 prepared features as ``<prefix><feature>`` columns, keeping all others."""
+    encoded = encode(df, stats, suffix="__code")
+    return encoded.select(
+        *df.columns,
+        *[scaled(F.col(f), *stats.numeric[f]).alias(prefix + f) for f in NUMERIC_FEATURES],
+        *[F.col(f + "__code").alias(prefix + f) for f in CATEGORICAL_FEATURES],
+        *[boolean_value(F.col(f)).alias(prefix + f) for f in BOOLEAN_FEATURES],
+    )
