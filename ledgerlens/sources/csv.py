@@ -39,4 +39,13 @@ def read_labelled_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a frame as CSV with a header, quoting as needed and doubling inner quotes."""
-    df.write.options(header="true", escape='"', quote='"', emptyValue='""').mode("errorifexists").csv(path)
+    # Spark trims outer spaces on write unless told not to; values must survive unchanged.
+    df.write.options(
+        header="true",
+        escape='"',
+        quote='"',
+        emptyValue='""',
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+        encoding="UTF-8",
+    ).mode("errorifexists").csv(path)
