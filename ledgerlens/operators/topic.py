@@ -35,27 +35,33 @@ def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
 
 
 def classified(messages: DataFrame) -> DataFrame:
-    """Distinct messages with ``reject_reason`` and the parsed body."""
-    return M.classify(raw_messages(messages))
+    """Messages with ``reject_reason`` and the parsed body; copies are not yet removed.
+
+    Copies of a position are identical, so they classify and decode alike;
+    deduplicating after the projection shuffles a few columns instead of
+    whole message bodies.
+    """
+    return M.classify(messages)
 
 
 def reject_reasons(messages: DataFrame) -> DataFrame:
     """partition, offset, reject_reason (NULL when valid) for every distinct message."""
-    return classified(messages).select("partition", "offset", "reject_reason")
+    return M.distinct_messages(classified(messages).select("partition", "offset", "reject_reason"))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected messages with their raw body and reason."""
-    return (
+    """Rejected messages with their raw body and reason, each position once."""
+    rejected = (
         classified(messages)
         .where(F.col("reject_reason").isNotNull())
         .select("partition", "offset", "timestamp", "value", "reject_reason")
     )
+    return M.distinct_messages(rejected)
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Typed rows of the valid distinct messages with their topic position."""
-    return M.decode_valid(classified(messages))
+    return M.distinct_messages(M.decode_valid(classified(messages)))
 
 
 def reject_counts(messages: DataFrame) -> DataFrame:

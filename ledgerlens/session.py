@@ -20,7 +20,10 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None, **con
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed joins split at run time; the session time zone is UTC so that
-    rendered timestamps agree with the stored text.
+    rendered timestamps agree with the stored text.  Generated methods are
+    capped at the size HotSpot still compiles to native code (8000 bytes):
+    message validation builds large expressions, and a larger method would
+    run interpreted, several times slower.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +33,7 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -39,6 +43,20 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None, **con
     return builder.getOrCreate()
 
 
+# Runtime settings the jobs are tuned for; see ``build_session``.
+RUNTIME_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Apply the SQL settings the jobs are tuned for to an existing session."""
+    for key, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
