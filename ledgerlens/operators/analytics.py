@@ -106,12 +106,10 @@ def period_filter(df: DataFrame, currency: str | None, start_date: str | None, e
     start = date_bound(F.lit(start_date).cast("string"))
     end = date_bound(F.lit(end_date).cast("string"))
     dated = df if "date" in df.columns else with_date(df)
-    cond = (
-        (F.col("currency") == F.lit(currency).cast("string"))
-        & F.col("date").between(start, end)
-        & (start <= end)
-    )
-    return dated.where(F.coalesce(cond, F.lit(False)))
+    if currency is None:
+        return dated.where(F.lit(False))
+    # Separate conditions so that the currency equality reaches the parquet scan.
+    return dated.where(F.col("currency") == F.lit(currency)).where(F.col("date").between(start, end) & (start <= end))
 
 
 def filter_by_flag(store: DataFrame, flag: bool) -> DataFrame:

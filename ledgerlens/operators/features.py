@@ -86,7 +86,9 @@ class FeatureStats:
             if std is None or std == 0.0:
                 std = 1.0
             numeric[f] = (float(mean), float(std))
-        vocabulary = _vocabulary(labelled)
+        # Fitted once: checkpointed so every encoding join reads the same small table
+        # instead of recomputing it from the labelled data.
+        vocabulary = _vocabulary(labelled).checkpoint(eager=True)
         counts = {r["feature"]: int(r["n"]) for r in vocabulary.groupBy("feature").agg(F.count("*").alias("n")).collect()}
         return cls(numeric=numeric, category_counts={f: counts.get(f, 0) for f in CATEGORICAL_FEATURES}, vocabulary=vocabulary)
 

@@ -59,9 +59,15 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return M.distinct_messages(rejected)
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """Typed rows of the valid distinct messages with their topic position."""
-    return M.distinct_messages(M.decode_valid(classified(messages)))
+def decoded(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Typed rows of the valid messages with their topic position.
+
+    With ``distinct`` off, redelivered copies stay in: applying versions to
+    the store ignores them (a copy is the same version), which saves a
+    shuffle of the whole topic.
+    """
+    rows = M.decode_valid(classified(messages))
+    return M.distinct_messages(rows) if distinct else rows
 
 
 def reject_counts(messages: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def scored_message_log(messages: DataFrame, model: LinearModel) -> DataFrame:
 
 def scored_versions(messages: DataFrame, flag: F.Column | None = None, model: LinearModel | None = None) -> DataFrame:
     """Valid messages as store versions flagged by ``model`` (per-record) or by ``flag``."""
-    rows = decoded(messages)
+    rows = decoded(messages, distinct=False)
     if flag is None:
         rows = score_messages(rows, model)
     else:
