@@ -32,3 +32,30 @@ def running_totals(df: DataFrame, order: list[Column], order_names: list[str], v
     local = tagged.select(*df.columns, _PID, *[F.sum(c).over(within).alias(f"_l_{c}") for c in value_cols])
     joined = local.join(F.broadcast(offsets), on=_PID, how="inner")
     return joined.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"cum_{c}") for c in value_cols])
+
+
+def number_within_key(df: DataFrame, key: str, time_col: str, tiebreak: list[str]) -> DataFrame:
+    """Add ``seq`` (1-based, in (time, tiebreak) order within ``key``) and ``seq_total``.
+
+    A plain window partitioned by ``key`` puts all rows of a key in one task.
+    Here rows are numbered within (key, second of ``time_col``) groups, and
+    each group's offset comes from a small table of per-(key, second)
+    counts, whose window holds at most one row per second of the key's time
+    span.  A key holding a large share of the data is therefore spread over
+    many tasks.  The numbering window and the offset join share their hash
+    partitioning on (key, second), so the rows are shuffled once.
+    """
+    second = F.floor(F.unix_micros(F.col(time_col)) / F.lit(1_000_000))
+    rows = df.withColumn("_sec", second)
+    counts = rows.groupBy(key, "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(key).orderBy("_sec")
+    offsets = counts.select(
+        key,
+        "_sec",
+        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("seq_total"),
+    )
+    within = Window.partitionBy(key, "_sec").orderBy(F.col(time_col), *[F.col(c) for c in tiebreak])
+    numbered = rows.withColumn("_rn", F.row_number().over(within))
+    joined = numbered.join(offsets, on=[key, "_sec"], how="inner")
+    return joined.withColumn("seq", (F.col("_off") + F.col("_rn")).cast("int")).drop("_sec", "_rn", "_off")

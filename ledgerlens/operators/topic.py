@@ -8,11 +8,12 @@ position once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import messages as M
 from ledgerlens.functions.dates import event_time, utc_date
+from ledgerlens.operators.ordering import number_within_key
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
 from ledgerlens.operators.store import message_versions
 from ledgerlens.schema import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES
@@ -116,11 +117,16 @@ def latest_per_transaction(messages: DataFrame) -> DataFrame:
 def version_history(messages: DataFrame) -> DataFrame:
     """Every valid message numbered within its transaction id in apply order."""
     rows = decoded(messages).select(KEY, "partition", "offset", "message_time", "amount")
-    w = Window.partitionBy(KEY).orderBy("message_time", "partition", "offset")
-    numbered = rows.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    numbered = number_within_key(rows, KEY, "message_time", ["partition", "offset"])
+    return numbered.select(
+        KEY,
+        "partition",
+        "offset",
+        "message_time",
+        "amount",
+        F.col("seq").alias("version"),
+        (F.col("seq") == F.col("seq_total")).alias("is_latest"),
     )
-    return numbered.withColumn("is_latest", F.col("version") == F.col("_n")).drop("_n")
 
 
 def score_messages(decoded_rows: DataFrame, model: LinearModel) -> DataFrame:
