@@ -1,8 +1,9 @@
 """Model feature preparation in two modes.
 
-``per_record`` reproduces the original pipeline, which fitted a scaler and a
-label encoder on each one-row record: every numeric feature becomes 0.0 and
-every categorical feature 0, so only the three booleans reach the model.
+``per_record`` fits a scaler and a label encoder on each one-row record, as
+a scorer that prepares every message on its own does: every numeric feature
+becomes 0.0 and every categorical feature 0, so only the three booleans
+reach the model.
 
 ``fitted`` learns the statistics once from the labelled table: the mean and
 population standard deviation of each numeric feature (a zero deviation

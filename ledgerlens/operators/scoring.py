@@ -92,7 +92,7 @@ def score_prepared(prepared: DataFrame, models: list[LinearModel], keep: list[st
 
 
 def score_per_record(df: DataFrame, models: list[LinearModel], keep: list[str]) -> DataFrame:
-    """Score with features prepared per record (the original pipeline's behaviour)."""
+    """Score with features prepared per record (each record fitted on itself)."""
     return score_prepared(per_record_features(df, keep), models, keep)
 
 

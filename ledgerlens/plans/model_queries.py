@@ -79,7 +79,7 @@ FROM ({fitted_features_sql("txn_store", ["transaction_id"])})
 
 
 def prepare_features_per_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features prepared as the original pipeline did, each record fitted on itself."""
+    """Features prepared per record: each record's statistics fitted on that record alone."""
     prepared = per_record_features(read_store(spark, base_dir), [KEY])
     return prepared.select(KEY, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *BOOLEAN_FEATURES)
 
