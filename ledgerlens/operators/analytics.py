@@ -76,11 +76,16 @@ def rank_groups(groups: DataFrame, order: list[Column], name: str = "rank") -> D
     return groups.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def country_order() -> list[Column]:
+    """Largest count first; ties by country in code-point order, NULL last."""
+    return [F.col("fraud_count").desc(), F.col("country").asc_nulls_last()]
+
+
 def fraud_count_by_country(store: DataFrame) -> DataFrame:
-    """Flagged rows per country, largest first, ties by country with NULL last."""
+    """Flagged rows per country with their rank, in rank order."""
     counts = store.where(flag_col() == F.lit(True)).groupBy("country").agg(F.count(F.lit(1)).alias("fraud_count"))
-    ranked = rank_groups(counts, [F.col("fraud_count").desc(), F.col("country").asc_nulls_last()])
-    return ranked.select("rank", "country", "fraud_count")
+    ranked = rank_groups(counts, country_order())
+    return ranked.select("rank", "country", "fraud_count").orderBy("rank")
 
 
 def fraud_rate_by_country(store: DataFrame) -> DataFrame:

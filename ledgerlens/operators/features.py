@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NON_FEATURE_FIELDS, NUMERIC_FEATURES
 
 # Vocabularies up to this many entries are broadcast to the encoding join;
 # larger ones use a shuffled join.
@@ -179,3 +179,22 @@ def with_fitted_features(df: DataFrame, stats: FeatureStats, prefix: str = "_f_"
         *[F.col(f + "__code").alias(prefix + f) for f in CATEGORICAL_FEATURES],
         *[boolean_value(F.col(f)).alias(prefix + f) for f in BOOLEAN_FEATURES],
     )
+
+
+def select_features(df: DataFrame) -> tuple[DataFrame, list[str], list[str], list[str]]:
+    """Drop the non-feature fields present and sort the rest by role, from the schema.
+
+    Returns the remaining frame and its numeric, string (categorical) and
+    other (passed through, such as booleans) column names.
+    """
+    kept = df.drop(*[c for c in NON_FEATURE_FIELDS if c in df.columns])
+    numeric, categorical, passed = [], [], []
+    for f in kept.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("integer", "long", "double", "float", "short", "byte", "decimal"):
+            numeric.append(f.name)
+        elif kind == "string":
+            categorical.append(f.name)
+        else:
+            passed.append(f.name)
+    return kept, numeric, categorical, passed

@@ -114,6 +114,21 @@ def per_record_margin(model: LinearModel) -> Column:
     return model.margin(prepared)
 
 
+def score_with_mllib(prepared: DataFrame, model, keep: list[str], features: list[str] = FEATURES) -> DataFrame:
+    """Score prepared features with a fitted MLlib classification model.
+
+    The features are assembled into a vector in ``features`` order and the
+    model's ``prediction`` (a class index) becomes the flag: non-zero flags.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
+        prepared.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
+    )
+    predicted = model.transform(assembled)
+    return predicted.select(*keep, (F.col("prediction") != F.lit(0.0)).alias("is_fraudulent"))
+
+
 def score_with_predictor(
     prepared: DataFrame,
     load_predictor: Callable[[], object],

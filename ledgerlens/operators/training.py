@@ -21,10 +21,10 @@ from ledgerlens.operators.scoring import LinearModel
 from ledgerlens.schema import FEATURE_ROLES, FEATURES, LABEL
 
 
-def train_logistic(
+def fit_logistic(
     labelled: DataFrame, stats: FeatureStats, l2: float = 0.005, max_iter: int = 500, tol: float = 1e-12
-) -> LinearModel:
-    """Fit intercept and weights on rows with a non-null label (repeats counted)."""
+):
+    """Fit MLlib's logistic regression on rows with a non-null label (repeats counted)."""
     rows = labelled.where(F.col(LABEL).isNotNull())
     prepared = fitted_features(rows, stats, [LABEL])
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
@@ -41,9 +41,20 @@ def train_logistic(
         tol=tol,
         family="binomial",
     )
-    fitted = lr.fit(assembled)
+    return lr.fit(assembled)
+
+
+def as_linear_model(fitted, name: str = "trained", model_id: int = 0) -> LinearModel:
+    """The intercept and weights of a fitted MLlib logistic model as a ``LinearModel``."""
     weights = dict(zip(FEATURES, (float(w) for w in fitted.coefficients.toArray())))
-    return LinearModel(model_id=0, name="trained", intercept=float(fitted.intercept), weights=weights)
+    return LinearModel(model_id=model_id, name=name, intercept=float(fitted.intercept), weights=weights)
+
+
+def train_logistic(
+    labelled: DataFrame, stats: FeatureStats, l2: float = 0.005, max_iter: int = 500, tol: float = 1e-12
+) -> LinearModel:
+    """Fit intercept and weights on rows with a non-null label (repeats counted)."""
+    return as_linear_model(fit_logistic(labelled, stats, l2, max_iter, tol))
 
 
 def model_terms(spark: SparkSession, model: LinearModel) -> DataFrame:

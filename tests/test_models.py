@@ -141,3 +141,28 @@ def test_statistics_round_trip(spark, stats, scratch):
     assert back.numeric == stats.numeric
     assert back.category_counts == stats.category_counts
     assert sorted(back.vocabulary.collect()) == sorted(stats.vocabulary.collect())
+
+
+def test_mllib_model_matches_its_coefficients(spark, sf01, labelled, stats):
+    from ledgerlens.operators.scoring import flag_of, score_with_mllib
+    from ledgerlens.operators.training import as_linear_model, fit_logistic
+
+    fitted = fit_logistic(labelled, stats)
+    linear = as_linear_model(fitted)
+    store = spark.read.parquet(f"{sf01}/txn_store.parquet")
+    prepared = fitted_features(store, stats, ["transaction_id"])
+    by_mllib = {r.transaction_id: r.is_fraudulent for r in score_with_mllib(prepared, fitted, ["transaction_id"]).collect()}
+    by_weights = prepared.select("transaction_id", linear.margin().alias("m"), flag_of(linear.margin()).alias("f")).collect()
+    for r in by_weights:
+        if abs(r.m) > 1e-9:
+            assert by_mllib[r.transaction_id] == r.f
+
+
+def test_select_features_sorts_roles_by_type(spark, sf01):
+    from ledgerlens.operators.features import select_features
+
+    kept, numeric, categorical, passed = select_features(spark.read.parquet(f"{sf01}/txn_store.parquet").drop("text", "is_fraudulent"))
+    assert sorted(numeric) == sorted(NUMERIC_FEATURES)
+    assert sorted(categorical) == sorted(CATEGORICAL_FEATURES)
+    assert sorted(passed) == sorted(BOOLEAN_FEATURES)
+    assert len(kept.columns) == 15
