@@ -50,6 +50,27 @@ def add_manual_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.apply_versions(read_store(spark, base_dir), versions)
 
 
+ADD_MANUAL_TRANSACTIONS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, entry_id DESC) AS rn
+    FROM manual_entries WHERE transaction_id IS NOT NULL) WHERE rn = 1),
+entered AS (
+  SELECT transaction_id,
+         replace(strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS ts,
+         amount, is_fraudulent FROM latest)
+SELECT transaction_id, customer_id, card_number, timestamp, merchant_category, merchant_type, merchant, amount,
+       currency, country, city, city_size, card_type, card_present, device, channel, device_fingerprint, ip_address,
+       distance_from_home, high_risk_merchant, transaction_hour, weekend_transaction, velocity_last_hour, text,
+       is_fraudulent
+FROM txn_store WHERE transaction_id NOT IN (SELECT transaction_id FROM entered)
+UNION ALL
+SELECT e.transaction_id, NULL, NULL, e.ts, NULL, NULL, NULL, e.amount, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, e.is_fraudulent
+FROM entered e
+"""
+
+
 def manual_flag_overrides_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manual entries whose flag disagrees with the stored flag of an existing transaction."""
     return manual_overrides(read_manual_entries(spark, base_dir), read_store(spark, base_dir))

@@ -29,6 +29,7 @@ CASES = [
     (TQ.redelivered_message_report, TQ.REDELIVERED_MESSAGE_REPORT_SQL),
     (LQ.deduplicate_labelled_rows, LQ.DEDUPLICATE_LABELLED_ROWS_SQL),
     (SU.manual_flag_overrides_report, SU.MANUAL_FLAG_OVERRIDES_REPORT_SQL),
+    (SU.add_manual_transactions, SU.ADD_MANUAL_TRANSACTIONS_SQL),
     (MQ.fit_feature_statistics, MQ.FIT_FEATURE_STATISTICS_SQL),
     (MQ.standardize_numeric_features, MQ.STANDARDIZE_NUMERIC_FEATURES_SQL),
     (MQ.encode_categorical_features, MQ.ENCODE_CATEGORICAL_FEATURES_SQL),

@@ -117,3 +117,50 @@ def test_summary_monitor_equals_batch(spark, sf01, scratch):
     stream.after_batch.append(MON.summary_hook(store, results))
     stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
     assert rows_of(results.latest().collect()) == rows_of(A.summary(SU.store_after_topic(spark, sf01)).collect())
+
+
+def test_event_hours_close_after_lateness(spark, sf01, scratch):
+    from ledgerlens.functions.dates import event_time
+
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 4)):
+        land(part, landing, i)
+    msgs = spark.read.parquet(f"{sf01}/txn_messages.parquet")
+    model = live_model(spark, sf01)
+    scored = T.score_messages(T.decoded(msgs), model).withColumn("event_time", event_time(F.col("timestamp")))
+    expected = {
+        r.start: (r.scored, r.flagged)
+        for r in scored.where(F.col("event_time").isNotNull())
+        .groupBy(F.window("event_time", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("scored"), F.count(F.when(F.col("is_fraudulent"), 1)).alias("flagged"))
+        .select("w.start", "scored", "flagged")
+        .collect()
+    }
+    # With a lateness allowance longer than the data, every closed hour holds all its messages.
+    out = os.path.join(scratch, "hours_wide")
+    MON.run_to_end(MON.event_hour_counts_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, out, os.path.join(scratch, "ck_wide"), "3650 days"))
+    wide = {r.window_start: (r.scored, r.flagged) for r in spark.read.parquet(out).collect()}
+    assert all(wide[k] == expected[k] for k in wide)
+    # With a short allowance, late messages are dropped: no hour can hold more than all its messages.
+    out = os.path.join(scratch, "hours_short")
+    MON.run_to_end(MON.event_hour_counts_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, out, os.path.join(scratch, "ck_short"), "1 hour"))
+    short = {r.window_start: (r.scored, r.flagged) for r in spark.read.parquet(out).collect()}
+    assert short and all(short[k][0] <= expected[k][0] and short[k][1] <= expected[k][1] for k in short)
+    assert sum(v[0] for v in short.values()) < sum(v[0] for v in expected.values())
+
+
+def test_manual_entry_stream_equals_batch(spark, sf01, scratch):
+    from ledgerlens.plans import stream_queries as STQ
+
+    assert table(STQ.stream_manual_entries(spark, sf01)) == table(SU.add_manual_transactions(spark, sf01))
+
+
+def test_publish_stream_equals_batch(spark, sf01):
+    import json
+
+    from ledgerlens.plans import labelled_queries as LQ
+    from ledgerlens.plans import stream_queries as STQ
+
+    streamed = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in STQ.stream_publish_labelled(spark, sf01).collect())
+    batch = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in LQ.publish_labelled_transactions(spark, sf01).collect())
+    assert streamed == batch
