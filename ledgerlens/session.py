@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEYS = ("spark.checkpoint.dir",)
+# Streaming state (seen positions, per-key versions, running counts) can be
+# large; RocksDB keeps it off the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "ledgerlens", master: str | None = None, **conf: str) -> SparkSession:
@@ -34,6 +37,7 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -46,6 +50,7 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None, **con
 # Runtime settings the jobs are tuned for; see ``build_session``.
 RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }

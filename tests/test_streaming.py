@@ -164,3 +164,22 @@ def test_publish_stream_equals_batch(spark, sf01):
     streamed = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in STQ.stream_publish_labelled(spark, sf01).collect())
     batch = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in LQ.publish_labelled_transactions(spark, sf01).collect())
     assert streamed == batch
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_live_counts_equal_batch(spark, request, folder, scratch):
+    from ledgerlens.plans import stream_queries as STQ
+
+    base = request.getfixturevalue(folder)
+    landing = os.path.join(scratch, "landing")
+    parts = land_in_chunks(f"{base}/txn_messages.parquet", landing, 4)
+    root = os.path.join(scratch, "live")
+    # Messages arrive in two rounds; the monitors stop and resume from their checkpoints.
+    for upto in (2, 4):
+        for i in range(upto):
+            if not os.path.exists(os.path.join(landing, f"part-{i:05d}.parquet")):
+                land(parts[i], landing, i)
+        live = STQ.live_counts(spark, base, root, topic_stream(spark, landing, max_files_per_trigger=1))
+    after = SU.store_after_topic(spark, base)
+    assert rows_of(live.summary().collect()) == rows_of(A.summary(after).collect())
+    assert rows_of(live.country_ranking().collect()) == rows_of(A.fraud_count_by_country(after).collect())
