@@ -27,12 +27,31 @@ def raw_messages(messages: DataFrame) -> DataFrame:
     return M.distinct_messages(messages.select(*RAW_COLUMNS))
 
 
+# A topic has at most this many partitions; their offset ranges are collected.
+MAX_TOPIC_PARTITIONS = 100_000
+
+
 def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Messages not yet in ``landed`` (matched by position), each once."""
+    """Messages not yet in ``landed`` (matched by position), each once.
+
+    Only landed rows inside the new messages' offset range of each topic
+    partition can match, so the anti-join reads just those: the ranges (one
+    per topic partition) become a filter that parquet statistics prune on.
+    """
     fresh = raw_messages(messages)
     if landed is None:
         return fresh
-    return fresh.join(landed.select(*POSITION), on=POSITION, how="left_anti")
+    ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    if ranges.count() > MAX_TOPIC_PARTITIONS:
+        raise ValueError("more topic partitions than expected; refusing to collect their offset ranges")
+    bounds = ranges.collect()
+    if not bounds:
+        return fresh
+    overlap = F.lit(False)
+    for r in bounds:
+        overlap = overlap | ((F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"]))
+    candidates = landed.select(*POSITION).where(overlap)
+    return fresh.join(candidates, on=POSITION, how="left_anti")
 
 
 def classified(messages: DataFrame) -> DataFrame:

@@ -174,3 +174,15 @@ def test_date_expressions(spark):
     assert [r.s for r in ts.select(utc_iso_text(F.col("ts")).alias("s")).collect()] == [
         "2025-01-02T03:04:05.000600", "2025-01-02T03:04:05",
     ]
+
+
+def test_landing_twice_adds_each_message_once(spark, messages, scratch):
+    path = f"{scratch}/raw"
+    first = messages.where(F.col("offset") < 500)
+    T.land_raw(first, None).write.parquet(path)
+    for _ in range(2):
+        landed = spark.read.parquet(path)
+        T.land_raw(messages, landed).write.mode("append").parquet(path)
+    back = spark.read.parquet(path)
+    assert back.count() == back.select("partition", "offset").distinct().count()
+    assert sorted(back.collect()) == sorted(T.raw_messages(messages).collect())
