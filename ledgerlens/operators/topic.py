@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import messages as M
 from ledgerlens.functions.dates import event_time, utc_date
+from ledgerlens.operators.features import BROADCAST_VOCABULARY_LIMIT
 from ledgerlens.operators.ordering import number_within_key
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
 from ledgerlens.operators.store import message_versions
@@ -196,12 +197,17 @@ def feature_drift(messages: DataFrame, labelled: DataFrame) -> DataFrame:
         return df.select(F.explode(arr).alias("p")).select("p.feature", "p.value").where(F.col("value").isNotNull())
 
     seen = pairs(labelled).distinct().withColumn("_seen", F.lit(True))
-    stream_pairs = pairs(msgs)
-    marked = stream_pairs.join(seen, on=["feature", "value"], how="left")
+    if seen.count() <= BROADCAST_VOCABULARY_LIMIT:
+        seen = F.broadcast(seen)
+    # Count each distinct topic value once before the join: the join then
+    # sees one row per distinct value, not one per message.
+    stream_values = pairs(msgs).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+    marked = stream_values.join(seen, on=["feature", "value"], how="left")
     shares = marked.groupBy("feature").agg(
-        (F.count(F.when(F.col("_seen").isNull(), F.lit(1))).cast("double") / F.count(F.lit(1)).cast("double")).alias(
-            "unseen_share"
-        )
+        (
+            F.sum(F.when(F.col("_seen").isNull(), F.col("_n")).otherwise(F.lit(0))).cast("double")
+            / F.sum("_n").cast("double")
+        ).alias("unseen_share")
     )
     spark = messages.sparkSession
     numeric = spark.createDataFrame(
