@@ -105,8 +105,8 @@ class FeatureStats:
         return numeric.unionByName(categorical)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the statistics to ``path`` (parquet), replacing what is there."""
-        self.to_frame(spark).write.mode("overwrite").parquet(path)
+        """Write the statistics to ``path`` (parquet); the folder must not exist yet."""
+        self.to_frame(spark).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStats":

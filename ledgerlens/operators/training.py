@@ -74,5 +74,5 @@ def save_model(spark: SparkSession, model: LinearModel, stats: FeatureStats, pat
         "role",
         "weight",
     )
-    terms.write.mode("overwrite").parquet(f"{path}/weights")
+    terms.write.mode("errorifexists").parquet(f"{path}/weights")
     stats.save(spark, f"{path}/statistics")

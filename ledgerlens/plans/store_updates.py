@@ -29,7 +29,7 @@ def backfill_store_from_topic(spark: SparkSession, base_dir: str, root: str | No
     written as a complete snapshot that replaces the old one only once done.
     """
     root = root or work_dir(spark, "backfill")
-    T.quarantine(read_messages(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/quarantine")
+    T.quarantine(read_messages(spark, base_dir)).write.mode("errorifexists").parquet(f"{root}/quarantine")
     path = S.write_snapshot(store_after_topic(spark, base_dir), f"{root}/table")
     return spark.read.parquet(path)
 

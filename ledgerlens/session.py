@@ -100,24 +100,36 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
     Python workers unpickle functions that refer to this package; on a
-    cluster it is normally installed on every node, and otherwise this
-    zips it on the driver and distributes it with ``addPyFile``.
+    cluster it is normally installed on every node.  Otherwise this zips it
+    in memory, writes the archive to the shared checkpoint folder and
+    distributes it with ``addPyFile``.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_ledgerlens_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="ledgerlens-code-")
-    archive = os.path.join(out_dir, "ledgerlens.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    data = buffer.getvalue()
+    target = f"{checkpoint_root(spark)}/ledgerlens/code/{hashlib.sha256(data).hexdigest()[:16]}/ledgerlens.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     sc._ledgerlens_shipped = True

@@ -18,7 +18,8 @@ from ledgerlens.functions import messages as M
 from ledgerlens.functions.dates import event_time
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
-from ledgerlens.operators.store import VersionedStore, is_complete, list_subdirs
+from ledgerlens.operators.store import VersionedStore
+from ledgerlens.sources.attempts import latest_attempt, list_subdirs, write_attempt
 from ledgerlens.schema import KEY, LABEL
 from ledgerlens.sources.topic import encode_messages
 from ledgerlens.streaming.sources import distinct_positions
@@ -27,21 +28,26 @@ _BATCH = re.compile(r"batch=(\d+)$")
 
 
 class BatchResults:
-    """A result recomputed per micro-batch: ``<root>/batch=<n>``; the newest complete one counts."""
+    """A result recomputed per micro-batch under ``<root>/batch=<n>``; the newest batch counts.
+
+    Each run of a batch writes a write-once attempt, so a replayed batch
+    never removes what an earlier run wrote.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def write(self, result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        write_attempt(result, f"{self.root}/batch={batch_id}")
 
     def latest(self) -> DataFrame:
-        done = [p for p in list_subdirs(self.spark, self.root) if _BATCH.search(p) and is_complete(self.spark, p)]
-        if not done:
-            raise FileNotFoundError(f"no complete result under {self.root}")
-        newest = max(done, key=lambda p: int(_BATCH.search(p).group(1)))
-        return self.spark.read.parquet(newest)
+        batches = [p for p in list_subdirs(self.spark, self.root) if _BATCH.search(p)]
+        for batch in sorted(batches, key=lambda p: int(_BATCH.search(p).group(1)), reverse=True):
+            attempt = latest_attempt(self.spark, batch)
+            if attempt is not None:
+                return self.spark.read.parquet(attempt)
+        raise FileNotFoundError(f"no complete result under {self.root}")
 
 
 def store_result_hook(
