@@ -183,3 +183,14 @@ def test_live_counts_equal_batch(spark, request, folder, scratch):
     after = SU.store_after_topic(spark, base)
     assert rows_of(live.summary().collect()) == rows_of(A.summary(after).collect())
     assert rows_of(live.country_ranking().collect()) == rows_of(A.fraud_count_by_country(after).collect())
+
+
+def test_compacting_stream_equals_batch(spark, sf01, scratch, batch_table):
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 5)):
+        land(part, landing, i)
+    stream, store = make_stream(spark, sf01, scratch)
+    stream.compact_every = 2
+    stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
+    assert store.latest_snapshot() is not None
+    assert table(store.current()) == batch_table
