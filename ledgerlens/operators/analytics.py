@@ -187,6 +187,33 @@ def daily_amounts(store: DataFrame) -> DataFrame:
     )
 
 
+def fraud_by_channel_and_presence(store: DataFrame) -> DataFrame:
+    """Per channel and card presence: rows, flagged, unflagged and flagged share.
+
+    Card-not-present transactions on web and mobile channels are where card
+    fraud concentrates; this is the table that shows it.  Values group
+    exactly as stored; NULL is a group of its own.
+    """
+    agg = store.groupBy("channel", "card_present").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        count_where(flag_col() == F.lit(True)).alias("flagged"),
+        count_where(flag_col() == F.lit(False)).alias("unflagged"),
+    )
+    decided = F.col("flagged") + F.col("unflagged")
+    return agg.withColumn("fraud_rate", F.when(decided > 0, F.col("flagged").cast("double") / decided.cast("double")))
+
+
+def flag_rate_by_hour(store: DataFrame) -> DataFrame:
+    """Per stated transaction hour (0-23, NULL and out-of-range kept as given): rows and flagged share."""
+    agg = store.groupBy("transaction_hour").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        count_where(flag_col() == F.lit(True)).alias("flagged"),
+        count_where(flag_col() == F.lit(False)).alias("unflagged"),
+    )
+    decided = F.col("flagged") + F.col("unflagged")
+    return agg.withColumn("fraud_rate", F.when(decided > 0, F.col("flagged").cast("double") / decided.cast("double")))
+
+
 def fraud_by_merchant_category(store: DataFrame) -> DataFrame:
     """Per merchant category: rows, flagged, high-risk merchant, and both."""
     hr = F.col("high_risk_merchant")

@@ -173,6 +173,36 @@ GROUP BY date, currency, is_fraudulent
 """
 
 
+def fraud_by_channel_and_card_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel and card presence: rows, flagged, unflagged and flagged share."""
+    return A.fraud_by_channel_and_presence(read_store(spark, base_dir))
+
+
+FRAUD_BY_CHANNEL_AND_CARD_PRESENCE_SQL = """
+SELECT channel, card_present, transactions, flagged, unflagged,
+       CASE WHEN flagged + unflagged > 0 THEN flagged::DOUBLE / (flagged + unflagged) END AS fraud_rate
+FROM (SELECT channel, card_present, CAST(count(*) AS BIGINT) AS transactions,
+             CAST(count(*) FILTER (WHERE is_fraudulent) AS BIGINT) AS flagged,
+             CAST(count(*) FILTER (WHERE NOT is_fraudulent) AS BIGINT) AS unflagged
+      FROM txn_store GROUP BY channel, card_present)
+"""
+
+
+def flag_rate_by_transaction_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stated transaction hour: rows, flagged, unflagged and flagged share."""
+    return A.flag_rate_by_hour(read_store(spark, base_dir))
+
+
+FLAG_RATE_BY_TRANSACTION_HOUR_SQL = """
+SELECT transaction_hour, transactions, flagged, unflagged,
+       CASE WHEN flagged + unflagged > 0 THEN flagged::DOUBLE / (flagged + unflagged) END AS fraud_rate
+FROM (SELECT transaction_hour, CAST(count(*) AS BIGINT) AS transactions,
+             CAST(count(*) FILTER (WHERE is_fraudulent) AS BIGINT) AS flagged,
+             CAST(count(*) FILTER (WHERE NOT is_fraudulent) AS BIGINT) AS unflagged
+      FROM txn_store GROUP BY transaction_hour)
+"""
+
+
 def fraud_by_merchant_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant category: rows, flagged, high-risk-merchant and both."""
     return A.fraud_by_merchant_category(read_store(spark, base_dir))

@@ -22,6 +22,8 @@ CASES = [
     (SQ.fraud_trends_for_requests, SQ.FRAUD_TRENDS_FOR_REQUESTS_SQL),
     (SQ.daily_amounts_by_currency_and_flag, SQ.DAILY_AMOUNTS_BY_CURRENCY_AND_FLAG_SQL),
     (SQ.fraud_by_merchant_category, SQ.FRAUD_BY_MERCHANT_CATEGORY_SQL),
+    (SQ.fraud_by_channel_and_card_presence, SQ.FRAUD_BY_CHANNEL_AND_CARD_PRESENCE_SQL),
+    (SQ.flag_rate_by_transaction_hour, SQ.FLAG_RATE_BY_TRANSACTION_HOUR_SQL),
     (SQ.fraud_counts_by_feature_value, SQ.FRAUD_COUNTS_BY_FEATURE_VALUE_SQL),
     (SQ.top_merchants_by_flagged_count, SQ.TOP_MERCHANTS_BY_FLAGGED_COUNT_SQL),
     (SQ.customer_fraud_summary, SQ.CUSTOMER_FRAUD_SUMMARY_SQL),
