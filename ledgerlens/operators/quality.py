@@ -35,7 +35,7 @@ def validate(labelled: DataFrame) -> DataFrame:
         _count(F.col(KEY).isNull()).alias("null_transaction_id"),
         _count(F.col(LABEL).isNull()).alias("null_label"),
         _count(F.col("timestamp").isNotNull() & written_date(F.col("timestamp")).isNull()).alias("bad_timestamp"),
-        _count(F.col("currency").isNotNull() & ~F.col("currency").rlike("^[A-Z]{3}$")).alias("odd_currency"),
+        _count(F.col("currency").isNotNull() & ~F.col("currency").rlike(r"^[A-Z]{3}\z")).alias("odd_currency"),
         _count((F.col("transaction_hour") < 0) | (F.col("transaction_hour") > 23)).alias("hour_out_of_range"),
         _count(F.col("amount") <= 0).alias("non_positive_amount"),
         F.count(F.lit(1)).alias("_rows"),

@@ -33,8 +33,21 @@ def read_labelled_csv(
     missing = [n for n, _ in fields if n not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")
-    # Strict casts: under ANSI mode an unreadable cell fails the job.
-    return raw.select(*[F.col(f"`{n}`").cast(t).alias(n) if t != "string" else F.col(f"`{n}`").alias(n) for n, t in fields])
+    return raw.select(*[_typed(n, t) for n, t in fields])
+
+
+def _typed(name: str, type_name: str):
+    """Cast a text cell to its declared type; a cell that does not fit fails the read.
+
+    The check does not depend on the session's ANSI setting: ``try_cast``
+    gives NULL for a bad cell, and a non-empty cell that became NULL raises.
+    """
+    cell = F.col(f"`{name}`")
+    if type_name == "string":
+        return cell.alias(name)
+    typed = cell.try_cast(type_name)
+    message = F.concat(F.lit(f"cannot read {name} as {type_name}: "), cell)
+    return F.when(cell.isNotNull() & typed.isNull(), F.raise_error(message).cast(type_name)).otherwise(typed).alias(name)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
