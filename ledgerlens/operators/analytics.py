@@ -214,6 +214,22 @@ def flag_rate_by_hour(store: DataFrame) -> DataFrame:
     return agg.withColumn("fraud_rate", F.when(decided > 0, F.col("flagged").cast("double") / decided.cast("double")))
 
 
+def shared_cards(store: DataFrame) -> DataFrame:
+    """Cards used by more than one customer or from more than one device fingerprint.
+
+    One card number behind several customers or devices is a common sign of
+    a compromised card.  Per card: rows, distinct non-null customers and
+    fingerprints, and flagged rows; only cards with two or more of either.
+    """
+    per_card = store.where(F.col("card_number").isNotNull()).groupBy("card_number").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("device_fingerprint").alias("fingerprints"),
+        count_where(is_true(flag_col())).alias("flagged"),
+    )
+    return per_card.where((F.col("customers") > 1) | (F.col("fingerprints") > 1))
+
+
 def fraud_by_merchant_category(store: DataFrame) -> DataFrame:
     """Per merchant category: rows, flagged, high-risk merchant, and both."""
     hr = F.col("high_risk_merchant")

@@ -203,6 +203,22 @@ FROM (SELECT transaction_hour, CAST(count(*) AS BIGINT) AS transactions,
 """
 
 
+def shared_card_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards seen with more than one customer or device fingerprint."""
+    return A.shared_cards(read_store(spark, base_dir))
+
+
+SHARED_CARD_REPORT_SQL = """
+SELECT * FROM (
+  SELECT card_number, CAST(count(*) AS BIGINT) AS transactions,
+         CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+         CAST(count(DISTINCT device_fingerprint) AS BIGINT) AS fingerprints,
+         CAST(count(*) FILTER (WHERE is_fraudulent) AS BIGINT) AS flagged
+  FROM txn_store WHERE card_number IS NOT NULL GROUP BY card_number)
+WHERE customers > 1 OR fingerprints > 1
+"""
+
+
 def fraud_by_merchant_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant category: rows, flagged, high-risk-merchant and both."""
     return A.fraud_by_merchant_category(read_store(spark, base_dir))

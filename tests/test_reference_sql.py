@@ -24,6 +24,7 @@ CASES = [
     (SQ.fraud_by_merchant_category, SQ.FRAUD_BY_MERCHANT_CATEGORY_SQL),
     (SQ.fraud_by_channel_and_card_presence, SQ.FRAUD_BY_CHANNEL_AND_CARD_PRESENCE_SQL),
     (SQ.flag_rate_by_transaction_hour, SQ.FLAG_RATE_BY_TRANSACTION_HOUR_SQL),
+    (SQ.shared_card_report, SQ.SHARED_CARD_REPORT_SQL),
     (SQ.fraud_counts_by_feature_value, SQ.FRAUD_COUNTS_BY_FEATURE_VALUE_SQL),
     (SQ.top_merchants_by_flagged_count, SQ.TOP_MERCHANTS_BY_FLAGGED_COUNT_SQL),
     (SQ.customer_fraud_summary, SQ.CUSTOMER_FRAUD_SUMMARY_SQL),
