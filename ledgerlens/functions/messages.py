@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schema import (
     BOOLEAN_FEATURES,
-    CATEGORICAL_FEATURES,
     FEATURES,
     KEY,
-    NUMERIC_FEATURES,
     TRANSACTION_COLUMNS,
     TRANSACTION_FIELDS,
 )
@@ -181,8 +179,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "NUMERIC_FEATURES",
-    "CATEGORICAL_FEATURES",
     "REJECT_REASONS",
     "classify",
     "decode_valid",
