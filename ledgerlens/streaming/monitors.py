@@ -165,6 +165,38 @@ def event_hour_counts_stream(
     return append_stream(out, path, checkpoint, trigger)
 
 
+def customer_velocity_stream(
+    topic: DataFrame,
+    path: str,
+    checkpoint: str,
+    lateness: str = "2 hours",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Transactions and amount per customer and one-hour event-time window.
+
+    Velocity rules look for bursts: many transactions, or a large amount,
+    from one customer within an hour.  Each (customer, hour) is appended once
+    the watermark passes the hour's end; messages arriving later than
+    ``lateness`` behind the newest event time are dropped.  A customer with
+    a large share of traffic is combined per task before the shuffle.
+    """
+    rows = M.decode_valid(M.classify(topic)).withColumn("event_time", event_time(F.col("timestamp")))
+    timed = rows.where(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull()).withWatermark(
+        "event_time", lateness
+    )
+    unique = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
+    windows = unique.groupBy("customer_id", F.window("event_time", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").alias("amount_total"),
+        F.max("amount").alias("amount_max"),
+    )
+    out = windows.select(
+        "customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "transactions", "amount_total", "amount_max",
+    )
+    return append_stream(out, path, checkpoint, trigger)
+
+
 def publish_stream(
     spark: SparkSession,
     landing: str,

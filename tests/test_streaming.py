@@ -136,11 +136,12 @@ def test_event_hours_close_after_lateness(spark, sf01, scratch):
         .select("w.start", "scored", "flagged")
         .collect()
     }
-    # With a lateness allowance longer than the data, every closed hour holds all its messages.
+    # Messages arrive at most ten days late, so with a 30-day allowance nothing is dropped:
+    # every hour that has closed holds all of its messages.
     out = os.path.join(scratch, "hours_wide")
-    MON.run_to_end(MON.event_hour_counts_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, out, os.path.join(scratch, "ck_wide"), "3650 days"))
+    MON.run_to_end(MON.event_hour_counts_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, out, os.path.join(scratch, "ck_wide"), "30 days"))
     wide = {r.window_start: (r.scored, r.flagged) for r in spark.read.parquet(out).collect()}
-    assert all(wide[k] == expected[k] for k in wide)
+    assert wide and all(wide[k] == expected[k] for k in wide)
     # With a short allowance, late messages are dropped: no hour can hold more than all its messages.
     out = os.path.join(scratch, "hours_short")
     MON.run_to_end(MON.event_hour_counts_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, out, os.path.join(scratch, "ck_short"), "1 hour"))
@@ -194,3 +195,28 @@ def test_compacting_stream_equals_batch(spark, sf01, scratch, batch_table):
     stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
     assert store.latest_snapshot() is not None
     assert table(store.current()) == batch_table
+
+
+def test_customer_velocity_equals_batch_windows(spark, sf01, scratch):
+    from ledgerlens.functions.dates import event_time
+
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 3)):
+        land(part, landing, i)
+    out = os.path.join(scratch, "velocity")
+    # Messages arrive at most ten days late: with a 30-day allowance nothing is dropped.
+    MON.run_to_end(MON.customer_velocity_stream(topic_stream(spark, landing, max_files_per_trigger=1), out, os.path.join(scratch, "ck"), "30 days"))
+    got = {(r.customer_id, r.window_start): (r.transactions, r.amount_total, r.amount_max) for r in spark.read.parquet(out).collect()}
+    rows = T.decoded(spark.read.parquet(f"{sf01}/txn_messages.parquet")).withColumn("event_time", event_time(F.col("timestamp")))
+    expected = (
+        rows.where(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.window("event_time", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.max("amount").alias("m"))
+        .collect()
+    )
+    # Windows in the last 30 days of event time stay open; all closed ones match.
+    exp = {(r.customer_id, r.w.start): (r.n, r.s, r.m) for r in expected}
+    assert got and set(got) <= set(exp)
+    for k, (n, s, m) in got.items():
+        assert n == exp[k][0] and m == exp[k][2]
+        assert (s is None and exp[k][1] is None) or abs(s - exp[k][1]) < 1e-6
