@@ -17,7 +17,7 @@ from ledgerlens.operators.features import BROADCAST_VOCABULARY_LIMIT
 from ledgerlens.operators.ordering import number_within_key
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
 from ledgerlens.operators.store import message_versions
-from ledgerlens.schema import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES
+from ledgerlens.schema import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES, TRANSACTION_FIELDS
 
 POSITION = ["partition", "offset"]
 RAW_COLUMNS = ["partition", "offset", "timestamp", "value"]
@@ -91,6 +91,35 @@ def decoded(messages: DataFrame, distinct: bool = True) -> DataFrame:
     return M.distinct_messages(rows) if distinct else rows
 
 
+def outcomes(messages: DataFrame, model: LinearModel) -> DataFrame:
+    """Every message once through the parser: its outcome and what each outcome needs.
+
+    Valid messages carry their decoded fields and per-record flag; rejected
+    ones their raw body and reason.  Arrival time is ``message_time`` (the
+    transaction's own ``timestamp`` text is one of the decoded fields).  Writing this partitioned by ``outcome``
+    lets the quarantine and the upsert each read only their part, so the
+    topic is parsed once.
+    """
+    rows = classified(messages)
+    valid = F.col("reject_reason").isNull()
+    fields = M.decoded_fields(F.col(M.PARSED))
+    flagged = score_messages(
+        rows.select("partition", "offset", F.col("timestamp").alias("message_time"), "value", "reject_reason", *fields),
+        model,
+    )
+    return flagged.select(
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+        "partition",
+        "offset",
+        F.when(~valid, F.col("value")).alias("value"),
+        "reject_reason",
+        "message_time",
+        *[F.col(name) for name, _ in TRANSACTION_FIELDS],
+        F.when(valid, F.col("margin")).alias("margin"),
+        F.when(valid, F.col("is_fraudulent")).alias("is_fraudulent"),
+    )
+
+
 def reject_counts(messages: DataFrame) -> DataFrame:
     """Distinct messages per reject reason; valid messages form the NULL group."""
     return reject_reasons(messages).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("messages"))

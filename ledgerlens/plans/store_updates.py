@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators import store as S
@@ -25,12 +26,23 @@ def store_after_topic(spark: SparkSession, base_dir: str, model_name: str = LIVE
 def backfill_store_from_topic(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Apply the whole retained topic to the store in one batch run.
 
-    Rejected messages are written to a quarantine folder; the new table is
-    written as a complete snapshot that replaces the old one only once done.
+    The topic is parsed once into an outcome table (valid rows with their
+    flags, rejected rows with body and reason); the quarantine and the
+    upsert read their own part of it.  The new table is written as a
+    complete snapshot that takes over from the old one only once done.
     """
     root = root or work_dir(spark, "backfill")
-    T.quarantine(read_messages(spark, base_dir)).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    path = S.write_snapshot(store_after_topic(spark, base_dir), f"{root}/table")
+    model = pick_model(load_models(read_models(spark, base_dir)), LIVE_MODEL)
+    T.outcomes(read_messages(spark, base_dir), model).write.mode("errorifexists").partitionBy("outcome").parquet(
+        f"{root}/outcomes"
+    )
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    rejected = outcomes.where(F.col("outcome") == "rejected").select(
+        "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reject_reason"
+    )
+    rejected.dropDuplicates(["partition", "offset"]).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    versions = S.message_versions(outcomes.where(F.col("outcome") == "valid"))
+    path = S.write_snapshot(S.apply_versions(read_store(spark, base_dir), versions), f"{root}/table")
     return spark.read.parquet(path)
 
 

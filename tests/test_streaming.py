@@ -220,3 +220,11 @@ def test_customer_velocity_equals_batch_windows(spark, sf01, scratch):
     for k, (n, s, m) in got.items():
         assert n == exp[k][0] and m == exp[k][2]
         assert (s is None and exp[k][1] is None) or abs(s - exp[k][1]) < 1e-6
+
+
+def test_backfill_parses_once_and_equals_batch(spark, sf01, scratch, batch_table):
+    root = os.path.join(scratch, "backfill")
+    assert table(SU.backfill_store_from_topic(spark, sf01, root)) == batch_table
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    expected = T.quarantine(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
+    assert rows_of(quarantine.collect()) == rows_of(expected.collect())
