@@ -186,3 +186,28 @@ def test_landing_twice_adds_each_message_once(spark, messages, scratch):
     back = spark.read.parquet(path)
     assert back.count() == back.select("partition", "offset").distinct().count()
     assert sorted(back.collect()) == sorted(T.raw_messages(messages).collect())
+
+
+def test_message_scores_match_plain_python(spark, odd, messages):
+    import json
+
+    from tests.test_messages import brute_reason
+
+    models = {r.feature: r.weight for r in spark.read.parquet(f"{odd}/fraud_model.parquet").where("model_name = 'fraud_lr_a'").collect()}
+    expected = {}
+    for r in messages.collect():
+        if brute_reason(r.value) is None:
+            obj = json.loads(r.value)
+            margin = models["intercept"] + sum(models[b] for b in ("card_present", "high_risk_merchant", "weekend_transaction") if obj.get(b) is True)
+            expected[(r.partition, r.offset)] = (obj["transaction_id"] if isinstance(obj["transaction_id"], str) else str(obj["transaction_id"]), margin, margin > 0)
+    got = {(r.partition, r.offset): (r.transaction_id, r.margin, r.is_fraudulent) for r in TQ.score_messages_batch(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    for k, (tid, m, f) in expected.items():
+        assert got[k][0] == tid and got[k][1] == pytest.approx(m, abs=1e-12) and got[k][2] == f
+
+
+def test_upsert_report_matches_brute_force(spark, odd, decoded_rows):
+    stored = {r.transaction_id for r in spark.read.parquet(f"{odd}/txn_store.parquet").select("transaction_id").collect()}
+    per_id = Counter(r.transaction_id for r in decoded_rows)
+    got = {r.transaction_id: (r.action, r.versions_applied) for r in TQ.upsert_change_report(spark, odd).collect()}
+    assert got == {k: ("replaced" if k in stored else "inserted", n) for k, n in per_id.items()}

@@ -228,3 +228,22 @@ def test_backfill_parses_once_and_equals_batch(spark, sf01, scratch, batch_table
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
     expected = T.quarantine(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
     assert rows_of(quarantine.collect()) == rows_of(expected.collect())
+
+
+def test_fitted_stream_equals_fitted_batch(spark, sf01, scratch):
+    from ledgerlens.operators.features import FeatureStats
+    from ledgerlens.operators.store import apply_versions, message_versions
+    from ledgerlens.streaming.scoring import fitted_flagger
+
+    stats = FeatureStats.fit(spark.read.parquet(f"{sf01}/labelled_txns.parquet"))
+    flagger = fitted_flagger(live_model(spark, sf01), stats)
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 3)):
+        land(part, landing, i)
+    stream, store = make_stream(spark, sf01, scratch, flagger)
+    stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
+    msgs = spark.read.parquet(f"{sf01}/txn_messages.parquet")
+    batch = apply_versions(spark.read.parquet(f"{sf01}/txn_store.parquet"), message_versions(flagger(T.decoded(msgs))))
+    assert table(store.current()) == table(batch)
+    # Flags really come from the fitted statistics: they differ from per-record flags somewhere.
+    assert table(store.current()) != table(SU.store_after_topic(spark, sf01))
