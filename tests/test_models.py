@@ -166,3 +166,19 @@ def test_select_features_sorts_roles_by_type(spark, sf01):
     assert sorted(categorical) == sorted(CATEGORICAL_FEATURES)
     assert sorted(passed) == sorted(BOOLEAN_FEATURES)
     assert len(kept.columns) == 15
+
+
+def test_train_and_score_uses_its_own_weights(spark, sf01, labelled, stats):
+    from ledgerlens.operators import topic as T
+
+    model = train_logistic(labelled, stats)
+    rows = T.decoded(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
+    expected = {
+        (r.partition, r.offset): r.m
+        for r in fitted_features(rows, stats, ["partition", "offset"]).select("partition", "offset", model.margin().alias("m")).collect()
+    }
+    got = MQ.train_and_score_messages(spark, sf01).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        assert r.margin == pytest.approx(expected[(r.partition, r.offset)], abs=1e-6)
+        assert r.is_fraudulent == (r.margin > 0)
