@@ -114,12 +114,15 @@ def flagged_per_arrival_hour_stream(
     )
 
 
-def append_stream(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def append_stream(
+    frame: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, partition_by: list[str] | None = None
+) -> StreamingQuery:
     """Append a stream to a parquet table through the exactly-once file sink."""
+    writer = frame.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return (
-        frame.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
+        writer.option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -137,7 +140,7 @@ def scored_log_stream(topic: DataFrame, model: LinearModel, path: str, checkpoin
 def raw_landing_stream(topic: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy the topic into a raw table, each position once, before any parsing."""
     raw = distinct_positions(topic.select("partition", "offset", "timestamp", "value"))
-    return append_stream(raw, path, checkpoint, trigger)
+    return append_stream(raw, path, checkpoint, trigger, partition_by=["partition"])
 
 
 def event_hour_counts_stream(

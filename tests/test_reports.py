@@ -211,3 +211,12 @@ def test_upsert_report_matches_brute_force(spark, odd, decoded_rows):
     per_id = Counter(r.transaction_id for r in decoded_rows)
     got = {r.transaction_id: (r.action, r.versions_applied) for r in TQ.upsert_change_report(spark, odd).collect()}
     assert got == {k: ("replaced" if k in stored else "inserted", n) for k, n in per_id.items()}
+
+
+def test_landing_with_many_partitions_uses_the_join(spark, messages, scratch, monkeypatch):
+    monkeypatch.setattr(T, "MAX_PUSHED_RANGES", 1)
+    path = f"{scratch}/raw_many"
+    T.land_raw(messages.where(F.col("offset") < 300), None).write.parquet(path)
+    T.land_raw(messages, spark.read.parquet(path)).write.mode("append").parquet(path)
+    back = spark.read.parquet(path)
+    assert sorted(back.collect()) == sorted(T.raw_messages(messages).collect())
