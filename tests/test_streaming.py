@@ -97,7 +97,8 @@ def test_monitors_equal_batch_reports(spark, sf01, scratch):
 
     raw = os.path.join(scratch, "raw")
     MON.run_to_end(MON.raw_landing_stream(topic_stream(spark, landing, max_files_per_trigger=1), raw, os.path.join(scratch, "ck3")))
-    assert rows_of(spark.read.parquet(raw).collect()) == rows_of(T.raw_messages(msgs).collect())
+    landed = spark.read.parquet(raw).select(*T.RAW_COLUMNS)
+    assert rows_of(landed.collect()) == rows_of(T.raw_messages(msgs).collect())
 
     hours = MON.BatchResults(spark, os.path.join(scratch, "hours"))
     MON.run_to_end(MON.flagged_per_arrival_hour_stream(topic_stream(spark, landing, max_files_per_trigger=1), model, hours, os.path.join(scratch, "ck4")))
