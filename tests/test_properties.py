@@ -89,3 +89,19 @@ def test_country_counts_sum_to_summary(spark, sf01, odd):
         rates = A.fraud_rate_by_country(store).collect()
         assert all(r.flagged + r.unflagged + r.unknown == r.transactions for r in rates)
         assert sum(r.transactions for r in rates) == store.count()
+
+
+def test_scores_do_not_depend_on_partitioning(spark, sf01):
+    from ledgerlens.operators.features import FeatureStats
+    from ledgerlens.operators.scoring import load_models, score_fitted, score_per_record
+
+    store = spark.read.parquet(f"{sf01}/txn_store.parquet")
+    models = load_models(spark.read.parquet(f"{sf01}/fraud_model.parquet"))
+    stats = FeatureStats.fit(spark.read.parquet(f"{sf01}/labelled_txns.parquet"))
+    for score in (
+        lambda df: score_per_record(df, models, ["transaction_id"]),
+        lambda df: score_fitted(df, models, stats, ["transaction_id"]),
+    ):
+        one = sorted(map(repr, score(store.coalesce(1)).collect()))
+        many = sorted(map(repr, score(store.repartition(13)).collect()))
+        assert one == many
