@@ -53,7 +53,12 @@ class BatchResults:
 def store_result_hook(
     store: VersionedStore, results: BatchResults, compute: Callable[[DataFrame], DataFrame]
 ) -> Callable[[int], None]:
-    """After each scoring batch, recompute ``compute`` over the current store."""
+    """After each scoring batch, recompute ``compute`` over the current store.
+
+    Simple and exact, but each micro-batch scans the whole store; for a
+    large store use the incremental counts in ``ledgerlens.streaming.incremental``,
+    which touch only what changed.
+    """
 
     def hook(batch_id: int) -> None:
         results.write(compute(store.current()), batch_id)
