@@ -248,3 +248,16 @@ def test_fitted_stream_equals_fitted_batch(spark, sf01, scratch):
     assert table(store.current()) == table(batch)
     # Flags really come from the fitted statistics: they differ from per-record flags somewhere.
     assert table(store.current()) != table(SU.store_after_topic(spark, sf01))
+
+
+def test_bounded_deduplication_keeps_results(spark, sf01, scratch, batch_table):
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 4)):
+        land(part, landing, i)
+    stream, store = make_stream(spark, sf01, scratch)
+    # Redelivered copies arrive within days of the original, well inside a 30-day horizon.
+    stream.dedup_horizon = "30 days"
+    stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
+    assert table(store.current()) == batch_table
+    quarantine = stream.quarantine()
+    assert quarantine.count() == quarantine.select("partition", "offset").distinct().count()
