@@ -4,8 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.llm.line_dedup import remove_boilerplate
 from ledgerlens.llm.runtime import documents
 from ledgerlens.llm.text_dedup import similar_documents
+from ledgerlens.llm.toxicity import score_documents
+from ledgerlens.sources.tables import read_table
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, by a lexicon learned from two thirds of the labels."""
+    scored = score_documents(documents(spark, base_dir), read_table(spark, base_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def remove_boilerplate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that many sites share, and how many were removed."""
+    return remove_boilerplate(documents(spark, base_dir)).select("doc_id", "text", "removed_lines")
 
 
 def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
