@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.llm.licences import find_licences
 from ledgerlens.llm.line_dedup import remove_boilerplate
+from ledgerlens.llm.quality import classify_quality
 from ledgerlens.llm.runtime import documents
 from ledgerlens.llm.text_dedup import similar_documents
 from ledgerlens.llm.toxicity import score_documents
 from ledgerlens.sources.tables import read_table
 
 
+def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence that each document states, if any, and the lines that state it."""
+    return find_licences(documents(spark, base_dir))
+
+
+def classify_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of each document, and whether to keep it, by a classifier that needs no labels."""
+    return classify_quality(documents(spark, base_dir)).select("doc_id", "quality_score", "keep")
+
+
 def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic each document is, by a lexicon learned from two thirds of the labels."""
     scored = score_documents(documents(spark, base_dir), read_table(spark, base_dir, "labels"))
