@@ -200,6 +200,6 @@ def _decoding_table(path: str) -> dict[int, bytes]:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's ``doc_id``, its token ``ids`` and the text ``decoded`` from them."""
-    encoded = docs.select("doc_id", encode_column("text", tokenizer_path).alias("ids"))
+    """Each document's ``doc_id`` and ``text``, its token ``ids`` and the text ``decoded`` from them."""
+    encoded = docs.select("doc_id", "text", encode_column("text", tokenizer_path).alias("ids"))
     return encoded.withColumn("decoded", decode_column("ids", tokenizer_path))

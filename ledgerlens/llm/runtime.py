@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import ship_package, work_dir
+from ledgerlens.session import prepare, work_dir
 from ledgerlens.sources.tables import read_table
 
 #: Rows handed to Python at once.  Documents can be long, so far fewer than Spark's 10,000.
@@ -12,8 +12,8 @@ ROWS_PER_BATCH = "512"
 
 
 def ready(spark: SparkSession) -> SparkSession:
-    """Make the package importable by Python workers and bound what they are handed at once."""
-    ship_package(spark)
+    """Prepare a session for the jobs of this package: Python workers are handed few rows at once."""
+    prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark
 
