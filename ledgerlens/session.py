@@ -8,6 +8,7 @@ session; it is never replaced by a machine-local default.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,11 +63,31 @@ def apply_runtime_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session what the jobs need; reading a table does this.
+
+    The settings they are tuned for, UTC as time zone, and this package on the
+    Python workers.  On a single machine (a ``local`` master) without a
+    checkpoint folder, a new temporary one is set, once a session.
+    """
+    sc = spark.sparkContext
+    apply_runtime_settings(spark)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
+    ship_package(spark)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    Raises ``RuntimeError`` when none is set: a job that needs durable
-    scratch space must not silently fall back to a local temporary folder.
+    Raises ``RuntimeError`` when none is set: on a cluster, a job that needs
+    durable scratch space must not fall back to a local temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -82,15 +103,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` where none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerlens/{job}-{uuid.uuid4().hex}"

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import prepare
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (``<base_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read table ``name`` (``<base_dir>/<name>.parquet``), preparing the session for the job that asks."""
+    return prepare(spark).read.parquet(table_path(base_dir, name))
 
 
 def read_store(spark: SparkSession, base_dir: str) -> DataFrame:
