@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct fragments a task remembers; beyond this it starts afresh.
-CACHED_FRAGMENTS = 400_000
+CACHED_FRAGMENTS = 1_000_000
 #: Bytes of text taken into memory as one piece; a longer text is its own piece.
 PIECE_BYTES = 4 << 20
 
@@ -122,9 +122,7 @@ class FragmentEncoder:
         cut[ends] = True
         cut[0] = False
         marks = np.flatnonzero(cut)
-        starts = [0, *marks.tolist()]
-        fragments = [data[a:b] for a, b in zip(starts, starts[1:])]
-        parts = self._ids_of(fragments)
+        parts = self._ids_of(self._split(data, marks))
         # A text's fragments are those that end after the text before it and no later than it does.
         stops = np.searchsorted(marks, ends, side="right").tolist()
         out, begin = [], 0
@@ -134,6 +132,16 @@ class FragmentEncoder:
             begin = stop
         return out
 
+    @staticmethod
+    def _split(data: bytes, marks: np.ndarray) -> list[bytes]:
+        """``data`` cut at ``marks``, its end among them."""
+        # UTF-8 never holds the byte FF, so it can mark the cuts, and splitting at a byte is fast.
+        spread = np.full(len(data) + len(marks), 0xFF, dtype=np.uint8)
+        keep = np.ones(len(spread), dtype=bool)
+        keep[marks + np.arange(len(marks))] = False
+        spread[keep] = np.frombuffer(data, dtype=np.uint8)
+        return spread.tobytes().split(b"\xff")[:-1]
+
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
         known = self._known
         if len(known) > CACHED_FRAGMENTS:

@@ -44,14 +44,20 @@ _BLOCK_TYPES = pa.schema([
 ])
 
 
+def _holder(width: int) -> np.dtype:
+    """The smallest big-endian integer that holds ``width`` bits."""
+    return np.dtype(">u2" if width <= 16 else ">u4")
+
+
 def pack(ids: np.ndarray, percentile: float = WIDTH_PERCENTILE) -> dict:
     """Code ids as differences from the smallest, at a width that ``percentile`` of them fit."""
     smallest = int(ids.min()) if len(ids) else 0
-    rest = (ids - smallest).astype(">u4")
-    reach = int(np.percentile(rest, percentile, method="higher")) if len(ids) else 0
-    width = reach.bit_length()
+    rest = (ids - smallest).astype("<u4")
+    place = min(int(len(ids) * percentile / 100), len(ids) - 1)
+    width = int(np.partition(rest, place)[place]).bit_length() if len(ids) else 0
     large = np.flatnonzero(rest >> width)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width :]
+    whole = _holder(width)
+    bits = np.unpackbits(rest.astype(whole).view(np.uint8).reshape(len(rest), whole.itemsize), axis=1)[:, whole.itemsize * 8 - width :]
     return {
         "smallest": smallest,
         "width": width,
@@ -63,9 +69,10 @@ def pack(ids: np.ndarray, percentile: float = WIDTH_PERCENTILE) -> dict:
 
 def unpack(n_ids: int, smallest: int, width: int, packed: bytes, exception_at: bytes, exception_value: bytes) -> np.ndarray:
     """The ids that ``pack`` coded."""
-    bits = np.zeros((n_ids, 32), dtype=np.uint8)
-    bits[:, 32 - width :] = np.unpackbits(np.frombuffer(packed, np.uint8), count=n_ids * width).reshape(n_ids, width)
-    rest = np.packbits(bits, axis=1).view(">u4").reshape(-1).astype("<u4")
+    whole = _holder(width)
+    bits = np.zeros((n_ids, whole.itemsize * 8), dtype=np.uint8)
+    bits[:, whole.itemsize * 8 - width :] = np.unpackbits(np.frombuffer(packed, np.uint8), count=n_ids * width).reshape(n_ids, width)
+    rest = np.packbits(bits).view(whole).astype("<u4")
     rest[np.frombuffer(exception_at, "<u4")] = np.frombuffer(exception_value, "<u4")
     return rest + np.uint32(smallest)
 
