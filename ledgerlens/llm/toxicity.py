@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.runtime import written
+
 #: Most labelled documents that a lexicon is learned from.
 TRAINING_DOCUMENTS = 20_000
 #: Score from which a document counts as toxic.
@@ -152,7 +154,7 @@ def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexico
     if not toxic or not clean:
         return Lexicon()
     counts = sample.mapInArrow(_counted, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lexicon = Lexicon(_weights(counts.where(F.greatest("toxic", "clean") >= SUPPORT), toxic, clean))
+    lexicon = Lexicon(_weights(written(counts.where(F.greatest("toxic", "clean") >= SUPPORT), "lexicon-counts"), toxic, clean))
     rows = sample.select(signals_column("text", lexicon).alias("s"), "toxic").select("s.*", "toxic").toPandas()
     sample.unpersist()
     return Lexicon(lexicon.entries, _fit_score(rows[["weight", "density"]].to_numpy(), rows["toxic"].to_numpy()))
