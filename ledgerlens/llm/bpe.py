@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct fragments a task remembers; beyond this it starts afresh.
-CACHED_FRAGMENTS = 600_000
+CACHED_FRAGMENTS = 250_000
 #: Bytes of text taken into memory as one piece; a longer text is its own piece.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 #: (last byte but one, last byte) of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_ENDS = [(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0x81, 0x9F), (0x80, 0xA8), (0x80, 0xA9), (0x80, 0xAF)]

@@ -79,7 +79,7 @@ def _keyed(docs: DataFrame, sources: DataFrame) -> DataFrame:
     u = (F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     part = F.col("ratio") - F.col("whole")
     # The chance of an extra copy, scaled so that the expected words meet the target.
-    chance = part * F.col("source_size") / F.col("source_appeal") / F.sqrt(F.greatest("size", F.lit(1)).cast("double")) * 1000
+    chance = part * F.col("source_size") / F.greatest("source_appeal", F.lit(1)) / F.sqrt(F.greatest("size", F.lit(1)).cast("double")) * 1000
     key = F.when(F.col("chance") >= 1, 0.0).when(F.col("chance") > 0, u / (1 - u) * (1 - F.col("chance")) / F.col("chance"))
     return (
         joined.withColumn("ratio", ratio)
