@@ -36,11 +36,19 @@ REJECT_REASONS = [MALFORMED_JSON, MISSING_ID, MISSING_FEATURE, UNEXPECTED_FEATUR
 
 _INTEGRAL_FEATURES = ["distance_from_home", "transaction_hour"]
 _INT_MAX = 2_147_483_647
+_BODY_END = "end_of_message_body"
 
 
 def parse_body(value: Column) -> Column:
-    """Parse a message body into ``map<string, variant>``; NULL unless one JSON object."""
-    return F.from_json(value, "map<string,variant>")
+    """Parse a message body into ``map<string, variant>``; NULL unless it is exactly one JSON object.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the body is parsed as a field of an object whose last field must be
+    reached: text after the body, or a brace too many, keeps it from being read.
+    """
+    wrapped = F.concat(F.lit('{"body":'), value, F.lit(f',"{_BODY_END}":1}}'))
+    parsed = F.from_json(wrapped, f"body map<string,variant>, {_BODY_END} int", {"allowSingleQuotes": "false"})
+    return F.when(parsed[_BODY_END] == 1, parsed["body"])
 
 
 def _value(parsed: Column, key: str) -> Column:

@@ -181,3 +181,11 @@ def test_validation_runs_in_the_jvm(spark, sf01):
     plan = T.decoded(msgs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert M.REJECT_REASONS[0] == "malformed_json"
+
+
+def test_only_one_whole_object_is_a_body(spark):
+    # Made-up bodies: the first two are one object, the others aren't.
+    bodies = ['{"a": 1}', ' {"a": {"b": "}"}}\n', '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}", "", "null", "42", '[{"a": 1}]', '{"a": 1', None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, value string")
+    got = [r[0] for r in rows.orderBy("i").select(M.parse_body(F.col("value")).isNotNull()).collect()]
+    assert got == [True, True] + [False] * 10
