@@ -3,11 +3,14 @@
 Columns are bound by header name, in any order, and cast to the declared
 types; a cell that cannot be read as its type fails the read.  Only an
 empty cell is NULL: text such as ``NA`` or ``null`` stays text, and
-timestamps stay the text that was written.
+timestamps stay the text that was written.  A row is one line, so large
+files are split among tasks.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,6 @@ CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,14 +30,41 @@ CSV_OPTIONS = {
 def read_labelled_csv(
     spark: SparkSession, path: str | list[str], fields: list[tuple[str, str]] = LABELLED_FIELDS
 ) -> DataFrame:
-    """Read labelled CSV files, binding columns by header name to declared types."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read labelled CSV files, binding columns by header name to declared types.
+
+    Spark takes the names from one file's header, so files are read together
+    only where their headers agree.
+    """
+    by_header: dict[str, list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        by_header.setdefault(_first_line(spark, file), []).append(file)
+    # Without a header (no files, or empty ones) there are no columns to bind.
+    groups = [_bound(spark, files, fields) for header, files in sorted(by_header.items()) if header]
+    if not groups:
+        raise ValueError(f"no CSV header in {path}")
+    return functools.reduce(DataFrame.unionByName, groups)
+
+
+def _bound(spark: SparkSession, files: list[str], fields: list[tuple[str, str]]) -> DataFrame:
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files)
     missing = [n for n, _ in fields if n not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")
     return raw.select(*[_typed(n, t) for n, t in fields])
 
 
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a file on any Hadoop file system; only its first block is read."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
 def _typed(name: str, type_name: str):
     """Cast a text cell to its declared type; a cell that does not fit fails the read.
 
