@@ -17,8 +17,6 @@ from ledgerlens.functions.dates import date_bound, written_date
 from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, STORED_COLUMNS
 
 
-# Trend requests up to this many rows are broadcast to the join with the store.
-BROADCAST_REQUEST_LIMIT = 100_000
 
 
 def flag_col() -> Column:
@@ -164,8 +162,6 @@ def trends_for_requests(store: DataFrame, requests: DataFrame) -> DataFrame:
         & F.col("req_end").isNotNull()
         & (F.col("req_start") <= F.col("req_end"))
     )
-    if requests.count() <= BROADCAST_REQUEST_LIMIT:
-        req = F.broadcast(req)
     rows = with_date(store).where(flag_col().isNotNull() & F.col("currency").isNotNull() & F.col("date").isNotNull())
     joined = rows.join(
         req,

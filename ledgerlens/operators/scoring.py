@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.features import FeatureStats, fitted_features, per_record_features
 from ledgerlens.schema import FEATURE_ROLES, FEATURES
 
-# The model table holds parameters, not data; refuse anything implausibly large.
-MAX_MODEL_TERMS = 100_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -44,14 +41,7 @@ class LinearModel:
 
 
 def load_models(models: DataFrame) -> list[LinearModel]:
-    """Read every model of a model table, ordered by model name.
-
-    The table is small (one row per model and term) and is checked before
-    it is brought to the driver.
-    """
-    n = models.count()
-    if n > MAX_MODEL_TERMS:
-        raise ValueError(f"model table has {n} rows; more than {MAX_MODEL_TERMS} terms is not a model table")
+    """Read every model of a model table (one row per model and term), ordered by model name."""
     grouped: dict[tuple[int, str], dict] = {}
     for r in models.select("model_id", "model_name", "feature", "role", "weight").collect():
         entry = grouped.setdefault((r["model_id"], r["model_name"]), {"intercept": 0.0, "weights": {}})

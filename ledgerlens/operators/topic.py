@@ -28,37 +28,19 @@ def raw_messages(messages: DataFrame) -> DataFrame:
     return M.distinct_messages(messages.select(*RAW_COLUMNS))
 
 
-# Up to this many topic partitions, their offset ranges become a filter pushed
-# to the landed table's scan; beyond it, a broadcast range join does the same.
-MAX_PUSHED_RANGES = 1_000
 
 
 def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
     """Messages not yet in ``landed`` (matched by position), each once.
 
-    Only landed rows inside the new messages' offset range of each topic
-    partition can match, so the anti-join reads just those.  The ranges
-    (one row per topic partition) become a filter that parquet statistics
-    and folder pruning act on, or for very many partitions a broadcast
-    range join.
+    Only landed rows inside the new messages' offset range can match, so the
+    anti-join reads just those; parquet statistics act on that filter.
     """
     fresh = raw_messages(messages)
     if landed is None:
         return fresh
-    ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    positions = landed.select(*POSITION)
-    if ranges.count() <= MAX_PUSHED_RANGES:
-        overlap = F.lit(False)
-        for r in ranges.collect():
-            overlap = overlap | (
-                (F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"])
-            )
-        candidates = positions.where(overlap)
-    else:
-        bounds = F.broadcast(ranges.withColumnRenamed("partition", "_p"))
-        candidates = positions.join(
-            bounds, (positions["partition"] == bounds["_p"]) & positions["offset"].between(bounds["lo"], bounds["hi"])
-        ).select(*POSITION)
+    span = fresh.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+    candidates = landed.select(*POSITION).where(F.col("offset").between(F.lit(span["lo"]), F.lit(span["hi"])))
     return fresh.join(candidates, on=POSITION, how="left_anti")
 
 

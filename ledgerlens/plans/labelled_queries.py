@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality as Q
 from ledgerlens.schema import drop_label
+from ledgerlens.session import prepare, work_dir
 from ledgerlens.sources.tables import read_labelled
-from ledgerlens.sources.topic import encode_messages
+from ledgerlens.sources.topic import encode_messages, publish
 
 
 def drop_fraud_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,5 +30,7 @@ def validate_labelled_transactions(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def publish_labelled_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled rows encoded as topic messages: one JSON object each, label dropped."""
-    return encode_messages(read_labelled(spark, base_dir))
+    """Publish labelled rows as topic messages, one JSON object each without the label; return what was published."""
+    folder = work_dir(prepare(spark), "published")
+    publish(encode_messages(read_labelled(spark, base_dir)), folder=folder)
+    return spark.read.text(folder)

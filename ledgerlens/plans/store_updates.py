@@ -10,8 +10,9 @@ from ledgerlens.operators import store as S
 from ledgerlens.operators import topic as T
 from ledgerlens.operators.evaluation import manual_overrides
 from ledgerlens.operators.scoring import load_models, pick_model
-from ledgerlens.session import work_dir
-from ledgerlens.sources.tables import read_manual_entries, read_messages, read_models, read_store
+from ledgerlens.session import prepare, work_dir
+from ledgerlens.sources.attempts import write_attempt
+from ledgerlens.sources.tables import read_manual_entries, read_messages, read_models, read_store, table_path
 
 LIVE_MODEL = "fraud_lr_a"
 
@@ -24,26 +25,24 @@ def store_after_topic(spark: SparkSession, base_dir: str, model_name: str = LIVE
 
 
 def backfill_store_from_topic(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the whole retained topic to the store in one batch run.
+    """Apply the whole retained topic to the store in one batch run; return the table.
 
     The topic is parsed once into an outcome table (valid rows with their
     flags, rejected rows with body and reason); the quarantine and the
-    upsert read their own part of it.  The new table is written as a
-    complete snapshot that takes over from the old one only once done.
+    store's new versions each read their own part of it.  Everything is written as
+    complete attempts under ``root``: running the job again gives the same
+    table, and what a broken run left is never read.
     """
-    root = root or work_dir(spark, "backfill")
+    root = root or work_dir(prepare(spark), "backfill")
     model = pick_model(load_models(read_models(spark, base_dir)), LIVE_MODEL)
-    T.outcomes(read_messages(spark, base_dir), model).write.mode("errorifexists").partitionBy("outcome").parquet(
-        f"{root}/outcomes"
-    )
-    outcomes = spark.read.parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(write_attempt(T.outcomes(read_messages(spark, base_dir), model), f"{root}/outcomes"))
     rejected = outcomes.where(F.col("outcome") == "rejected").select(
         "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reject_reason"
     )
-    rejected.dropDuplicates(["partition", "offset"]).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    versions = S.message_versions(outcomes.where(F.col("outcome") == "valid"))
-    path = S.write_snapshot(S.apply_versions(read_store(spark, base_dir), versions), f"{root}/table")
-    return spark.read.parquet(path)
+    write_attempt(rejected.dropDuplicates(["partition", "offset"]), f"{root}/quarantine")
+    store = S.VersionedStore(spark, f"{root}/store", table_path(base_dir, "txn_store"))
+    store.write_versions(S.message_versions(outcomes.where(F.col("outcome") == "valid")), "backfill", 0)
+    return store.current()
 
 
 def summary_after_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,10 +55,12 @@ def fraud_by_country_after_stream(spark: SparkSession, base_dir: str) -> DataFra
     return A.fraud_count_by_country(store_after_topic(spark, base_dir))
 
 
-def add_manual_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store hand-flagged transactions, each replacing any stored row with its id."""
-    versions = S.manual_versions(read_manual_entries(spark, base_dir))
-    return S.apply_versions(read_store(spark, base_dir), versions)
+def add_manual_transactions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store hand-flagged transactions, each replacing any stored row with its id; return the table."""
+    root = root or work_dir(prepare(spark), "manual")
+    store = S.VersionedStore(spark, root, table_path(base_dir, "txn_store"))
+    store.write_versions(S.manual_versions(read_manual_entries(spark, base_dir)), "manual", 0)
+    return store.current()
 
 
 ADD_MANUAL_TRANSACTIONS_SQL = f"""

@@ -213,8 +213,7 @@ def test_upsert_report_matches_brute_force(spark, odd, decoded_rows):
     assert got == {k: ("replaced" if k in stored else "inserted", n) for k, n in per_id.items()}
 
 
-def test_landing_with_many_partitions_uses_the_join(spark, messages, scratch, monkeypatch):
-    monkeypatch.setattr(T, "MAX_PUSHED_RANGES", 1)
+def test_landing_appends_only_new_positions(spark, messages, scratch):
     path = f"{scratch}/raw_many"
     T.land_raw(messages.where(F.col("offset") < 300), None).write.parquet(path)
     T.land_raw(messages, spark.read.parquet(path)).write.mode("append").parquet(path)

@@ -11,6 +11,7 @@ from ledgerlens.operators.scoring import load_models, pick_model
 from ledgerlens.operators.store import VersionedStore
 from ledgerlens.plans import store_updates as SU
 from ledgerlens.schema import STORED_COLUMNS
+from ledgerlens.sources.attempts import latest_attempt
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import monitors as MON
 from ledgerlens.streaming.scoring import ScoringStream, per_record_flagger
@@ -226,7 +227,8 @@ def test_customer_velocity_equals_batch_windows(spark, sf01, scratch):
 def test_backfill_parses_once_and_equals_batch(spark, sf01, scratch, batch_table):
     root = os.path.join(scratch, "backfill")
     assert table(SU.backfill_store_from_topic(spark, sf01, root)) == batch_table
-    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    assert table(SU.backfill_store_from_topic(spark, sf01, root)) == batch_table
+    quarantine = spark.read.parquet(latest_attempt(spark, os.path.join(root, "quarantine")))
     expected = T.quarantine(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
     assert rows_of(quarantine.collect()) == rows_of(expected.collect())
 
@@ -250,14 +252,19 @@ def test_fitted_stream_equals_fitted_batch(spark, sf01, scratch):
     assert table(store.current()) != table(SU.store_after_topic(spark, sf01))
 
 
-def test_bounded_deduplication_keeps_results(spark, sf01, scratch, batch_table):
+def test_messages_delivered_again_change_nothing(spark, sf01, scratch, batch_table):
     landing = os.path.join(scratch, "landing")
-    for i, part in enumerate(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 4)):
+    chunks = list(land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 3))
+    for i, part in enumerate(chunks):
         land(part, landing, i)
     stream, store = make_stream(spark, sf01, scratch)
-    # Redelivered copies arrive within days of the original, well inside a 30-day horizon.
-    stream.dedup_horizon = "30 days"
     stream.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
+    # The first messages come once more, after a restart and long after the newest.
+    land(chunks[0], landing, len(chunks))
+    again, _ = make_stream(spark, sf01, scratch)
+    again.run_available(topic_stream(spark, landing, max_files_per_trigger=1))
     assert table(store.current()) == batch_table
-    quarantine = stream.quarantine()
-    assert quarantine.count() == quarantine.select("partition", "offset").distinct().count()
+    quarantine = again.quarantine()
+    expected = T.quarantine(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
+    assert rows_of(quarantine.collect()) == rows_of(expected.collect())
+    assert not os.path.exists(os.path.join(again.checkpoint, "state"))
