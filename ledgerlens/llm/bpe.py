@@ -22,8 +22,8 @@ from __future__ import annotations
 import functools
 import json
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Distinct fragments a task remembers; beyond this it starts afresh.
+#: Distinct fragments a task remembers; beyond this it forgets the later half, as common ones are met early.
 CACHED_FRAGMENTS = 250_000
 #: Bytes of text taken into memory as one piece; a longer text is its own piece.
 PIECE_BYTES = 1 << 20
@@ -100,7 +100,10 @@ class FragmentEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._apart, self._not_space = certain_cuts(token_bytes(path))
+        tokens = token_bytes(path)
+        self._apart, self._not_space = certain_cuts(tokens)
+        self._lengths = np.zeros(max(tokens) + 1, dtype=np.int64)
+        self._lengths[list(tokens)] = [len(t) for t in tokens.values()]
         self._known: dict[bytes, bytes] = {}
 
     def cuts(self, data: bytes) -> np.ndarray:
@@ -143,19 +146,35 @@ class FragmentEncoder:
         return spread.tobytes().split(b"\xff")[:-1]
 
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
+        if len(self._known) > CACHED_FRAGMENTS:
+            self._known = dict(islice(self._known.items(), CACHED_FRAGMENTS // 2))
         known = self._known
-        if len(known) > CACHED_FRAGMENTS:
-            known.clear()
         parts = list(map(known.get, fragments))
-        missing = [i for i, ids in enumerate(parts) if ids is None]
-        if missing:
-            new = list({fragments[i] for i in missing})
-            encoded = self._tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-            known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+        if None in parts:
+            missing = [i for i, ids in enumerate(parts) if ids is None]
+            new = sorted({fragments[i] for i in missing})
+            known.update(zip(new, self._encode_new(new)))
             for i in missing:
                 parts[i] = known[fragments[i]]
         return parts
 
+    def _encode_new(self, fragments: list[bytes]) -> Iterator[bytes]:
+        """The ids of each fragment; sorted ones are encoded fastest.
+
+        Fragments are laid end to end and encoded together wherever the seam is
+        itself a certain cut, as between words that begin with a space.  The
+        lengths of the tokens tell whose they are.
+        """
+        data = b"".join(fragments)
+        ends = np.cumsum([len(f) for f in fragments], dtype=np.int64)
+        apart = ends[~np.isin(ends, self.cuts(data))].tolist()
+        texts = [data[a:b].decode() for a, b in zip([0, *apart], apart)]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joined = np.fromiter((i for text in ids for i in text), dtype="<i4")
+        stops = np.searchsorted(np.cumsum(self._lengths[joined]), ends, side="right") * joined.itemsize
+        packed = joined.tobytes()
+        return (packed[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist()))
+
 
 @functools.cache
 def encoder(path: str) -> FragmentEncoder:

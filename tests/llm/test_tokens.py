@@ -35,6 +35,13 @@ def test_fragments_encode_as_the_whole_text(library):
     assert [g.tolist() for g in got] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_forgotten_fragments_are_encoded_again(library, monkeypatch):
+    monkeypatch.setattr("ledgerlens.llm.bpe.CACHED_FRAGMENTS", 20)
+    small = FragmentEncoder(default_tokenizer_path())
+    for text in [t for t in TEXTS if t] * 2:
+        assert small.encode([text.encode()])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_and_decode_odd_documents(spark, library):
     docs = ready(spark).createDataFrame([(i, t, "clash", 1) for i, t in enumerate(TEXTS)], SCHEMA)
     rows = {r.doc_id: r for r in encode_and_decode(docs).collect()}
