@@ -70,10 +70,6 @@ def summary_hook(store: VersionedStore, results: BatchResults) -> Callable[[int]
     return store_result_hook(store, results, A.summary)
 
 
-def country_ranking_hook(store: VersionedStore, results: BatchResults) -> Callable[[int], None]:
-    return store_result_hook(store, results, A.fraud_count_by_country)
-
-
 def _scored_valid(topic: DataFrame, model: LinearModel) -> DataFrame:
     valid = M.decode_valid(M.classify(topic))
     return valid.withColumn("margin", per_record_margin(model)).withColumn("is_fraudulent", flag_of(F.col("margin")))

@@ -186,6 +186,10 @@ def test_live_counts_equal_batch(spark, request, folder, scratch):
     after = SU.store_after_topic(spark, base)
     assert rows_of(live.summary().collect()) == rows_of(A.summary(after).collect())
     assert rows_of(live.country_ranking().collect()) == rows_of(A.fraud_count_by_country(after).collect())
+    # Every micro-batch left its counts, and running one again changes nothing.
+    assert all(latest_attempt(spark, os.path.join(root, "counts", f"batch={n}")) for n in range(4))
+    live.apply(3)
+    assert rows_of(live.summary().collect()) == rows_of(A.summary(after).collect())
 
 
 def test_compacting_stream_equals_batch(spark, sf01, scratch, batch_table):
