@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import date_bound, written_date
+from ledgerlens.functions.dates import date_bound, event_time, written_date
 from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, STORED_COLUMNS
 
 
@@ -278,6 +278,33 @@ def customer_summary(store: DataFrame) -> DataFrame:
     )
 
 
+def customer_activity(store: DataFrame) -> DataFrame:
+    """Per transaction: its customer's transactions, merchants and countries in the hour up to it.
+
+    Bursts, and use in many places at once, stand out.  The hour includes both
+    its ends and all transactions at the same instant.  Rows without a customer or a readable
+    time are left out.
+
+    An hour reaches back into one clock hour before its own, so each row is
+    also handed to the next clock hour.  Customers are thereby split by hour, and one with
+    a large share of all rows is spread over many tasks.
+    """
+    timed = store.select("transaction_id", "customer_id", event_time(F.col("timestamp")).alias("event_time"), "merchant", "country")
+    timed = timed.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    micros = F.unix_micros("event_time")
+    hour = F.floor(micros / F.lit(3_600_000_000)).cast("long")
+    dealt = timed.withColumn("_micros", micros).withColumn("_own", hour).withColumn("_hour", F.explode(F.array(hour, hour + 1)))
+    up_to_it = Window.partitionBy("customer_id", "_hour").orderBy("_micros").rangeBetween(-3_600_000_000, Window.currentRow)
+    counted = dealt.select(
+        "*",
+        F.count(F.lit(1)).over(up_to_it).alias("transactions"),
+        F.size(F.collect_set("merchant").over(up_to_it)).cast("long").alias("merchants"),
+        F.size(F.collect_set("country").over(up_to_it)).cast("long").alias("countries"),
+    )
+    own = counted.where(F.col("_hour") == F.col("_own"))
+    return own.select("transaction_id", "customer_id", "event_time", "transactions", "merchants", "countries")
+
+
 def approx_amount_quantiles(store: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of amounts per currency and flag.
 

@@ -281,6 +281,11 @@ GROUP BY customer_id
 """
 
 
+def customer_activity_last_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per transaction: how active its customer was in the hour up to it, to spot bursts."""
+    return A.customer_activity(read_store(spark, base_dir))
+
+
 def approx_transaction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The overall summary with HyperLogLog++ distinct counts."""
     return A.approx_summary(read_store(spark, base_dir))

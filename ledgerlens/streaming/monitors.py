@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -144,6 +144,16 @@ def raw_landing_stream(topic: DataFrame, path: str, checkpoint: str, trigger: di
     return append_stream(raw, path, checkpoint, trigger, partition_by=["partition"])
 
 
+def event_time_by_arrival() -> Column:
+    """When a message's event took place; at its arrival, if it claims a later time.
+
+    Otherwise one message dated far ahead would move the watermark there and
+    close every hour before it.
+    """
+    stated = event_time(F.col("timestamp"))
+    return F.when(stated.isNotNull(), F.least(stated, F.col("message_time")))
+
+
 def event_hour_counts_stream(
     topic: DataFrame,
     model: LinearModel,
@@ -159,7 +169,7 @@ def event_hour_counts_stream(
     arriving after that are dropped.  Messages without a readable event
     time are not counted.
     """
-    scored = _scored_valid(topic, model).withColumn("event_time", event_time(F.col("timestamp")))
+    scored = _scored_valid(topic, model).withColumn("event_time", event_time_by_arrival())
     timed = scored.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     unique = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
     windows = unique.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
@@ -184,7 +194,7 @@ def customer_velocity_stream(
     ``lateness`` behind the newest event time are dropped.  A customer with
     a large share of traffic is combined per task before the shuffle.
     """
-    rows = M.decode_valid(M.classify(topic)).withColumn("event_time", event_time(F.col("timestamp")))
+    rows = M.decode_valid(M.classify(topic)).withColumn("event_time", event_time_by_arrival())
     timed = rows.where(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull()).withWatermark(
         "event_time", lateness
     )

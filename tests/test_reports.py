@@ -219,3 +219,15 @@ def test_landing_appends_only_new_positions(spark, messages, scratch):
     T.land_raw(messages, spark.read.parquet(path)).write.mode("append").parquet(path)
     back = spark.read.parquet(path)
     assert sorted(back.collect()) == sorted(T.raw_messages(messages).collect())
+
+
+def test_customer_activity_by_brute_force(spark, odd):
+    store = spark.read.parquet(f"{odd}/txn_store.parquet")
+    rows = store.withColumn("at", F.unix_micros(event_time(F.col("timestamp")))).where("customer_id IS NOT NULL AND at IS NOT NULL").collect()
+    expected = []
+    for row in rows:
+        hour = [r for r in rows if r.customer_id == row.customer_id and row.at - 3_600_000_000 <= r.at <= row.at]
+        expected.append((row.transaction_id, len(hour), len({r.merchant for r in hour} - {None}), len({r.country for r in hour} - {None})))
+    got = SQ.customer_activity_last_hour(spark, odd).select("transaction_id", "transactions", "merchants", "countries").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert len(got) > 1

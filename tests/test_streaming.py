@@ -272,3 +272,11 @@ def test_messages_delivered_again_change_nothing(spark, sf01, scratch, batch_tab
     expected = T.quarantine(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
     assert rows_of(quarantine.collect()) == rows_of(expected.collect())
     assert not os.path.exists(os.path.join(again.checkpoint, "state"))
+
+
+def test_event_times_do_not_run_ahead_of_arrival(spark):
+    # Made-up messages for the test: in order, dated far ahead, without a readable time.
+    sent = [("2024-01-01 10:00:00",), ("2099-01-01 00:00:00",), ("soon",)]
+    rows = spark.createDataFrame(sent, "timestamp string").withColumn("message_time", F.lit("2024-01-01 12:00:00").cast("timestamp"))
+    got = [r[0] for r in rows.select(MON.event_time_by_arrival().cast("string")).collect()]
+    assert got == ["2024-01-01 10:00:00", "2024-01-01 12:00:00", None]
