@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import topic as T
 from ledgerlens.operators.features import FeatureStats, fitted_features
 from ledgerlens.operators.ordering import running_totals
-from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin, score_fitted, score_per_record
+from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin, score_fitted, score_per_record, score_prepared
 from ledgerlens.schema import KEY, LABEL
 
 
@@ -118,6 +118,33 @@ def best_threshold(labelled: DataFrame, model: LinearModel, stats: FeatureStats)
     return out.select(*[F.when(has_pos, F.col(c)).alias(c) for c in out.columns])
 
 
+def ranking_quality(test: DataFrame, models: list[LinearModel], stats: FeatureStats) -> DataFrame:
+    """Per model: ``test_rows``, ``fraud_rows`` and ``auc`` over rows with a label.
+
+    ``auc`` is the share of pairs of a fraud and another row in which the fraud
+    row has the higher margin; equal margins count half.  Rows without a finite
+    margin are in no pair, and without pairs it is NULL.  Rows are counted per
+    margin first, and running totals replace the pairs.
+    """
+    scored = score_prepared(fitted_features(test, stats, [LABEL]), models, [LABEL])
+    per_model = scored.groupBy("model_name").agg(F.count("*").alias("test_rows"), F.count(F.when(F.col(LABEL), 1)).alias("fraud_rows"))
+    per_margin = scored.where("is_fraudulent is not null").groupBy("model_name", "margin").agg(
+        F.count(F.when(F.col(LABEL), 1)).alias("pos"), F.count(F.when(~F.col(LABEL), 1)).alias("neg")
+    )
+    ranked = running_totals(per_margin, [F.col("model_name"), F.col("margin")], ["model_name", "margin"], ["neg"])
+    # Twice the pairs won, counting the other rows of earlier models too; these are taken off below.
+    won = F.sum(F.col("pos").cast("decimal(18,0)") * (2 * F.col("cum_neg") - F.col("neg")).cast("decimal(19,0)"))
+    sums = ranked.groupBy("model_name").agg(
+        won.alias("won"), F.sum("pos").cast("decimal(18,0)").alias("pos"), F.sum("neg").cast("decimal(18,0)").alias("neg"), F.max("cum_neg").alias("through")
+    )
+    own = F.col("won") - 2 * F.col("pos") * (F.col("through") - F.col("neg"))
+    pairs = F.col("pos") * F.col("neg")
+    auc = F.when(pairs > 0, own.cast("double") / (2 * pairs).cast("double"))
+    names = test.sparkSession.createDataFrame([(m.name,) for m in models], "model_name string")
+    counted = names.join(per_model, "model_name", "left").join(sums.select("model_name", auc.alias("auc")), "model_name", "left")
+    return counted.select("model_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("test_rows", "fraud_rows")], "auc")
+
+
 def flag_changes(store: DataFrame, model: LinearModel, stats: FeatureStats) -> DataFrame:
     """Stored rows whose stored flag differs from ``model``'s fitted flag (NULLs as values)."""
     prepared = fitted_features(store, stats, [KEY, "is_fraudulent"])

@@ -29,7 +29,6 @@ def raw_messages(messages: DataFrame) -> DataFrame:
 
 
 
-
 def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
     """Messages not yet in ``landed`` (matched by position), each once.
 
@@ -200,6 +199,47 @@ def upsert_changes(messages: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def delivery_status(labelled: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per labelled transaction id: its messages, the rejected ones, and whether its values arrived.
+
+    ``missing`` has no message, ``rejected`` only rejected ones.  Otherwise the
+    latest valid message is ``delivered`` when its fields equal those of a
+    labelled row with that id, else ``changed``.  NULL and empty text count as
+    equal.  Digests of the fields are compared, so whole rows aren't shuffled.
+    """
+    named = F.coalesce(~F.col("reject_reason").isin(M.MALFORMED_JSON, M.MISSING_ID), F.lit(True))
+    rows = classified(messages).where(named).select(
+        *POSITION, F.col("timestamp").alias("message_time"), F.col("reject_reason").isNull().alias("valid"), *M.decoded_fields(F.col(M.PARSED))
+    )
+    sent = M.distinct_messages(rows.select(KEY, *POSITION, "message_time", "valid", _fields_digest().alias("sent")))
+    per_id = sent.groupBy(KEY).agg(
+        F.count("*").alias("messages"),
+        F.count(F.when(~F.col("valid"), 1)).alias("rejected"),
+        F.max_by("sent", F.when(F.col("valid"), _order_key())).alias("sent"),
+    )
+    known = labelled.where(F.col(KEY) != "").select(KEY, _fields_digest().alias("filed"))
+    compared = known.join(per_id, KEY, "left").groupBy(KEY).agg(
+        F.coalesce(F.max("messages"), F.lit(0)).alias("messages"),
+        F.coalesce(F.max("rejected"), F.lit(0)).alias("rejected"),
+        F.max(F.col("filed") == F.col("sent")).alias("same"),
+    )
+    status = (
+        F.when(F.col("messages") == 0, "missing")
+        .when(F.col("messages") == F.col("rejected"), "rejected")
+        .when(F.col("same"), "delivered")
+        .otherwise("changed")
+    )
+    return compared.select(KEY, "messages", "rejected", status.alias("status"))
+
+
+def _fields_digest() -> F.Column:
+    """A digest that is equal for equal transaction fields."""
+    # Adding 0.0 turns -0.0 into 0.0; NULL fields are left out of the JSON text.
+    value = {"string": lambda c: F.nullif(c, F.lit("")), "double": lambda c: c + F.lit(0.0)}
+    fields = [value.get(t, lambda c: c)(F.col(name)).alias(name) for name, t in TRANSACTION_FIELDS]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def feature_drift(messages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Numeric means on both sides and the share of unseen categorical values on the topic.
 

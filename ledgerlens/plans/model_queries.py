@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import written_date
 from ledgerlens.operators import evaluation as E
 from ledgerlens.operators import topic as T
 from ledgerlens.operators.features import FeatureStats, encode, fitted_features, per_record_features, standardize
@@ -18,7 +21,7 @@ from ledgerlens.operators.scoring import (
     score_with_predictor,
 )
 from ledgerlens.operators.training import model_terms, save_model, train_logistic
-from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES
+from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from ledgerlens.plans.sql_snippets import (
     CATEGORICAL,
     NUMERIC,
@@ -242,3 +245,20 @@ def train_and_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepared.select(
         "partition", "offset", KEY, model.margin().alias("margin")
     ).withColumn("is_fraudulent", flag_of(F.col("margin")))
+
+
+def compare_retrained_model_on_later_data(spark: SparkSession, base_dir: str, split_date: str = "2025-04-01") -> DataFrame:
+    """How well a model trained on earlier rows, and every existing one, ranks the later rows.
+
+    Weights and feature statistics come from labelled rows dated before
+    ``split_date`` alone.  With fewer than two labels among them nothing can be
+    trained, and the new model has no ``auc``.
+    """
+    labelled = read_labelled(spark, base_dir).where(F.col(LABEL).isNotNull()).withColumn("_date", written_date(F.col("timestamp")))
+    earlier, later = labelled.where(F.col("_date") < split_date), labelled.where(F.col("_date") >= split_date)
+    stats = FeatureStats.fit(earlier)
+    trainable = earlier.select(LABEL).distinct().count() == 2
+    retrained = train_logistic(earlier, stats) if trainable else LinearModel(0, "", 0.0, {})
+    models = load_models(read_models(spark, base_dir)) + [replace(retrained, name="retrained")]
+    compared = E.ranking_quality(later, models, stats)
+    return compared.withColumn("auc", F.when(F.lit(trainable) | (F.col("model_name") != "retrained"), F.col("auc")))

@@ -13,6 +13,7 @@ from ledgerlens.operators.scoring import load_models, pick_model
 from ledgerlens.session import prepare, work_dir
 from ledgerlens.sources.attempts import write_attempt
 from ledgerlens.sources.tables import read_manual_entries, read_messages, read_models, read_store, table_path
+from ledgerlens.sources.topic import ordered_messages, read_topic
 
 LIVE_MODEL = "fraud_lr_a"
 
@@ -34,17 +35,33 @@ def backfill_store_from_topic(spark: SparkSession, base_dir: str, root: str | No
     table, and what a broken run left is never read.
     """
     root = root or work_dir(prepare(spark), "backfill")
+    return _apply_topic(spark, base_dir, read_messages(spark, base_dir), root, table_path(base_dir, "txn_store"))
+
+
+def _apply_topic(spark: SparkSession, base_dir: str, messages: DataFrame, root: str, base_path: str | None) -> DataFrame:
+    """Score ``messages``, write quarantine and versions under ``root``, and return the table."""
     model = pick_model(load_models(read_models(spark, base_dir)), LIVE_MODEL)
-    outcomes = spark.read.parquet(write_attempt(T.outcomes(read_messages(spark, base_dir), model), f"{root}/outcomes"))
+    outcomes = spark.read.parquet(write_attempt(T.outcomes(messages, model), f"{root}/outcomes"))
     rejected = outcomes.where(F.col("outcome") == "rejected").select(
         "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reject_reason"
     )
     write_attempt(rejected.dropDuplicates(["partition", "offset"]), f"{root}/quarantine")
-    store = S.VersionedStore(spark, f"{root}/store", table_path(base_dir, "txn_store"))
+    store = S.VersionedStore(spark, f"{root}/store", base_path)
     store.write_versions(S.message_versions(outcomes.where(F.col("outcome") == "valid")), "backfill", 0)
     return store.current()
 
 
+def publish_and_score(spark: SparkSession, base_dir: str, labelled: DataFrame, root: str) -> DataFrame:
+    """Publish a labelled file's rows, then score them into a new stored table; return the table.
+
+    Lines are sent in ascending order of their fields, so the last one sent for
+    an id, which the table keeps, doesn't depend on how the file was split.
+    Running the job again with the same ``root`` leaves the table as it is.
+    """
+    topic = write_attempt(ordered_messages(labelled), f"{root}/topic")
+    return _apply_topic(spark, base_dir, read_topic(spark, topic), root, None)
+
+
 def summary_after_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four overall counts over the store after the topic has been applied."""
     return A.summary(store_after_topic(spark, base_dir))

@@ -25,6 +25,18 @@ def encode_messages(labelled: DataFrame) -> DataFrame:
     return unlabelled.select(F.to_json(F.struct(*[F.col(c) for c in unlabelled.columns])).alias("value"))
 
 
+def ordered_messages(labelled: DataFrame) -> DataFrame:
+    """Topic-shaped messages of one partition, with offsets in ascending order of the rows' fields.
+
+    Offsets rise but leave gaps, as each task numbers its own range of rows.
+    """
+    fields = drop_label(labelled).columns
+    sent = encode_messages(labelled.orderBy(*fields))
+    return sent.select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), "value"
+    )
+
+
 def publish(messages: DataFrame, kafka_options: dict[str, str] | None = None, folder: str | None = None) -> None:
     """Write encoded messages to a Kafka topic or, offline, to a text folder."""
     if kafka_options is not None:

@@ -182,3 +182,25 @@ def test_train_and_score_uses_its_own_weights(spark, sf01, labelled, stats):
     for r in got:
         assert r.margin == pytest.approx(expected[(r.partition, r.offset)], abs=1e-6)
         assert r.is_fraudulent == (r.margin > 0)
+
+
+def test_ranking_quality_matches_all_pairs(spark, sf001):
+    from ledgerlens.operators.evaluation import ranking_quality
+    from ledgerlens.operators.features import FeatureStats
+    from ledgerlens.operators.scoring import LinearModel, score_fitted
+
+    labelled = spark.read.parquet(f"{sf001}/labelled_txns.parquet").where("is_fraud is not null")
+    stats = FeatureStats.fit(labelled)
+    # Made-up models: the first gives many equal margins, the last none that are finite.
+    models = [
+        LinearModel(1, "ties", 0.5, {"card_present": 1.0}), LinearModel(2, "amount", 0.0, {"amount": 1.0}), LinearModel(3, "broken", float("inf"), {}),
+    ]
+    scored = score_fitted(labelled, models, stats, ["is_fraud"]).where("is_fraudulent is not null").collect()
+    got = {r.model_name: r for r in ranking_quality(labelled, models, stats).collect()}
+    for name in ("ties", "amount"):
+        fraud = [r.margin for r in scored if r.model_name == name and r.is_fraud]
+        other = [r.margin for r in scored if r.model_name == name and not r.is_fraud]
+        won = sum((f > o) + (f == o) / 2 for f in fraud for o in other)
+        assert fraud and abs(got[name].auc - won / (len(fraud) * len(other))) < 1e-12
+        assert got[name].test_rows == labelled.count()
+    assert got["broken"].auc is None and got["broken"].fraud_rows == got["ties"].fraud_rows
