@@ -5,6 +5,7 @@ import json
 
 from ledgerlens.operators import topic as T
 from ledgerlens.plans.store_updates import publish_and_score
+from ledgerlens.plans.topic_queries import land_raw_messages
 from ledgerlens.schema import LABELLED_SCHEMA, TOPIC_SCHEMA
 
 # Made-up transactions for the test.
@@ -54,3 +55,8 @@ def test_the_greatest_valid_line_of_an_id_is_kept(spark, sf001, scratch):
     assert [(r.transaction_id, r.customer_id, r.amount, r.text) for r in table] == [("a", "c2", 5.0, None)]
     relabelled = lines(spark, [{**r, "is_fraud": True} for r in reversed(rows)])
     assert publish_and_score(spark, sf001, relabelled, scratch).collect() == table
+
+
+def test_landing_the_topic_again_adds_nothing(spark, sf001, scratch):
+    positions = spark.read.parquet(f"{sf001}/txn_messages.parquet").select("partition", "offset").distinct().count()
+    assert [land_raw_messages(spark, sf001, f"{scratch}/raw").count() for _ in range(2)] == [positions, positions]
