@@ -1,14 +1,14 @@
 """Removing boilerplate lines that many sites share.
 
-A line is boilerplate when it stands on at least ``MIN_SITES`` distinct sites, in
-documents of at least ``MIN_SHAPES`` distinct line counts.  The second condition
-tells boilerplate from copied documents: copies of one text have nearly the
-same number of lines wherever they are, and are left whole for document-level
+A line is boilerplate when it stands on at least ``MIN_SITES`` distinct sites,
+counted over one document of each group of near copies.  So a text that was
+copied to many sites counts once, and is left whole for document-level
 deduplication.
 
-Both spreads are counted with HyperLogLog sketches, which merge as rows are
-aggregated, so a line found in a third of all documents costs one sketch a
-task.  Lines whose estimates lie near a threshold get exact distinct counts.
+HyperLogLog sketches of each line's sites, which merge as rows are aggregated,
+first tell which lines may be boilerplate: a line found in a third of all
+documents costs one sketch a task.  Only documents that hold such a line are
+compared with each other, and only such lines get exact counts.
 
 Defined results: a NULL text stays NULL; blank lines are never boilerplate; a
 text all of whose lines are removed becomes empty.  Documents with a NULL source
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.runtime import written
+from ledgerlens.llm.text_dedup import similar_documents
 
 MIN_SITES = 5
-MIN_SHAPES = 8
-#: An estimate this far from its threshold, as a share of it, may be on the wrong side.
+#: An estimate this far below the threshold, as a share of it, may be on the wrong side.
 NEAR = 0.15
 
 
@@ -37,30 +37,28 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(line, r"[\r\t]+", " ")))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_shapes: int = MIN_SHAPES) -> DataFrame:
-    """The ``line`` keys of boilerplate in ``docs`` (``text``, ``source``), with ``sites`` and ``shapes``."""
-    lines = docs.select(F.col("source").alias("site"), F.size(_lines("text")).alias("shape"), F.explode(_lines("text")).alias("line"))
-    lines = lines.where(r"line rlike '\\S'").select(_line_key(F.col("line")).alias("line"), "site", "shape")
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The ``line`` keys of boilerplate in ``docs`` (``doc_id``, ``text``, ``source``), with ``sites``."""
+    lines = docs.where("source is not null").select("doc_id", F.col("source").alias("site"), F.explode(_lines("text")).alias("line"))
+    lines = lines.where(r"line rlike '\\S'").select(_line_key(F.col("line")).alias("line"), "doc_id", "site")
     # A line can't stand on more sites than it has rows, and most have one.
-    often = lines.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") >= max(min_sites, min_shapes)).select("line")
-    seen = lines.join(often, "line").groupBy("line")
-    estimates = written(
-        seen.agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"), F.hll_sketch_estimate(F.hll_sketch_agg("shape")).alias("shapes")),
-        "line-spread",
-    )
-    over = lambda share: (F.col("sites") >= min_sites * share) & (F.col("shapes") >= min_shapes * share)
-    near = estimates.where(over(1 - NEAR) & ~over(1 + NEAR)).select("line")
+    often = lines.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") >= min_sites).select("line")
+    spread = lines.join(often, "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"))
+    wide = written(spread.where(F.col("sites") >= min_sites * (1 - NEAR)).select("line"), "wide-lines")
+    held = written(lines.join(wide, "line"), "wide-line-rows")
+    copies = similar_documents(docs.join(held.select("doc_id").distinct(), "doc_id", "left_semi")).select("doc_id", "component_id")
+    # Of each group of copies, the first document that holds the line stands for all.
+    once = held.join(copies.distinct(), "doc_id").groupBy("line", "component_id").agg(F.min_by("site", F.struct("doc_id", "site")).alias("site"))
     # Distinct values are counted in two steps, so a frequent line's rows are combined before they meet.
-    exact = lines.join(near, "line").groupBy("line").agg(F.countDistinct("site").alias("sites"), F.countDistinct("shape").alias("shapes"))
-    return estimates.where(over(1 + NEAR)).unionByName(exact.where(over(1)))
+    return once.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_shapes: int = MIN_SHAPES) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and ``removed_lines``, how many there were.
 
     Needs ``doc_id``, ``text`` and ``source``; a column named ``removed_lines`` is replaced.
     """
-    found = written(boilerplate_lines(docs, min_sites, min_shapes), "boilerplate-lines").select("line")
+    found = written(boilerplate_lines(docs, min_sites), "boilerplate-lines").select("line")
     lines = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines("text"), _line_key))).alias("line"))
     # Only documents that hold boilerplate get a list, no longer than their own lines.
     marks = lines.join(found, "line").groupBy("doc_id").agg(F.collect_set("line").alias("_marks"))

@@ -80,6 +80,15 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert remove_boilerplate(frame(spark, texts, sources).limit(0)).count() == 0
 
 
+def test_boilerplate_on_pages_of_one_length(spark):
+    # The footer is on six sites, with one page of two lines each; the copied text is on six sites too, in near copies.
+    footer, copied = "All rights reserved by the owners", [prose(s, 30) for s in range(6)]
+    texts = [f"{prose(200 + i, 30)}\n{footer}" for i in range(6)] + ["\n".join([*copied, f"copy {i}"]) for i in range(6)]
+    rows = {r.doc_id: r for r in remove_boilerplate(frame(spark, texts, [f"site{i % 6}" for i in range(12)])).collect()}
+    assert [rows[i].removed_lines for i in range(12)] == [1] * 6 + [0] * 6
+    assert rows[0].text == prose(200, 30)
+
+
 def targets(sizes, weights=(5, 2, 1)):
     """Share out all words by weight again and again, fixing each source that reaches three times its size."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
