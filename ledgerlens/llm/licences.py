@@ -1,14 +1,17 @@
 """Finding licence texts and notices in documents.
 
 A passage and a template are compared by the Dice coefficient of their sets of
-word bigrams, after case, punctuation and line ends are put aside.  Passages
-are runs of whole lines.  A run can only reach the threshold when its size lies
-within bounds that follow from the template's size, so for each line that shares
-bigrams with a template only runs of such sizes are compared.
+word bigrams, after case, punctuation and line ends are put aside.  A passage may
+begin and end at any word.  A matching bigram at either end only raises the
+coefficient, so the best passages begin and end with runs of matching bigrams,
+and only those are compared, within the size bounds that follow from a template.
+
+Where passages of several templates overlap, the one that exceeds the threshold
+by most bigrams counts, so near relatives are told apart.
 
 Defined results: a document that is NULL, empty or has no passage near enough has
-no licence (NULL).  Of equal scores the template listed first wins, then the
-first passage.
+one row with no licence (NULL); another has a row for each licence found, with its
+best passage.  Of equal passages the template listed first wins, then the first one.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def _bigrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + hashes[1:], starts[:-1]
 
 
-def size_bounds(size: int, threshold: float) -> tuple[float, float]:
+def size_bounds(size: int | np.ndarray, threshold: float) -> tuple[float, float] | tuple[np.ndarray, np.ndarray]:
     """The sizes that a set may have to reach a Dice coefficient of ``threshold`` with one of ``size``."""
     return size * threshold / (2 - threshold), size * (2 - threshold) / threshold
 
@@ -66,65 +69,100 @@ class Match:
     last_line: int
 
 
+@dataclass(frozen=True)
+class _Passage:
+    """The bigrams from ``begin`` to ``end``, both included; ``excess`` is how far they exceed the threshold."""
+
+    template: int
+    score: float
+    excess: float
+    begin: int
+    end: int
+
+
+def _apart(passages: list[_Passage]) -> list[_Passage]:
+    """The passages, in the given order, that share no word with one before them."""
+    kept: list[_Passage] = []
+    for one in passages:
+        if all(one.begin > k.end + 1 or k.begin > one.end + 1 for k in kept):
+            kept.append(one)
+    return kept
+
+
 class LicenceScanner:
     """Compares the passages of documents with licence templates."""
 
-    def __init__(self, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD):
+    def __init__(self, templates: list[tuple[str, str]] | None = None, threshold: float = THRESHOLD):
+        templates = TEMPLATES if templates is None else templates
         self.threshold = threshold
-        self.templates = [(name, set(_bigrams(text.encode())[0].tolist())) for name, text in templates]
-        self.known = np.array(sorted(set().union(*(grams for _, grams in self.templates))), dtype=np.uint64)
-
-    def best(self, text: bytes) -> Match | None:
-        """The passage of a text that is nearest to a template, if near enough."""
+        self.names = [name for name, *_ in templates]
+        sets = [np.unique(_bigrams(text.encode())[0]) for _, text, *_ in templates]
+        self.sizes = np.array([len(s) for s in sets])
+        self.known = np.unique(np.concatenate(sets))
+        self.within = np.zeros((len(self.known), len(sets)), dtype=bool)
+        for i, own in enumerate(sets):
+            self.within[np.searchsorted(self.known, own), i] = True
+
+    def _passages(self, template: int, matches: np.ndarray, before: np.ndarray) -> list[_Passage]:
+        """The passages near enough to a template, given which bigrams match it and where each last stood before."""
+        size = int(self.sizes[template])
+        most = size_bounds(size, self.threshold)[1]
+        found = []
+        for begin in np.flatnonzero(matches & ~np.concatenate([[False], matches[:-1]])).tolist():
+            span = 2 * size + 8
+            while True:
+                new = before[begin : begin + span] < begin
+                sizes = np.cumsum(new)
+                if sizes[-1] > most or begin + span >= len(matches):
+                    break
+                span *= 2
+            shared = np.cumsum(new & matches[begin : begin + span])
+            scores = 2 * shared / (sizes + size)
+            best = int(np.argmax(scores))
+            if scores[best] >= self.threshold:
+                excess = float(2 * shared[best] - self.threshold * (sizes[best] + size))
+                found.append(_Passage(template, float(scores[best]), excess, begin, begin + best))
+        return _apart(sorted(found, key=lambda p: (-p.score, p.begin)))
+
+    def find(self, text: bytes) -> list[Match]:
+        """The licences that a text states, in the order of their best passages."""
         grams, starts = _bigrams(text)
         if not len(grams):
-            return None
+            return []
         at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[at] == grams)
-        if not len(hits):
-            return None
+        hits = self.known[at] == grams
+        # A passage holds no more of a template than the whole text does.
+        shared = self.within[np.unique(at[hits])].sum(axis=0)
+        able = np.flatnonzero(shared >= size_bounds(self.sizes, self.threshold)[0])
+        if not len(able):
+            return []
+        order = np.argsort(grams, kind="stable")
+        before = np.full(len(grams), -1)
+        again = grams[order[1:]] == grams[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        found = [p for t in able.tolist() for p in self._passages(t, hits & self.within[at, t], before)]
+        best: dict[str, _Passage] = {}
+        for passage in _apart(sorted(found, key=lambda p: (-round(p.excess, 6), -p.score, p.template, p.begin))):
+            best.setdefault(self.names[passage.template], passage)
         breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x0A)
-        line = np.searchsorted(breaks, starts)
-        grams = grams.tolist()
-        # The bigram that spans a line's end counts to the run that goes on past it.
-        ends = np.searchsorted(line, np.arange(len(breaks) + 1), side="right").tolist()
-        best = None
-        touched = sorted(set(line[hits].tolist()))
-        for name, template in self.templates:
-            least, most = size_bounds(len(template), self.threshold)
-            for first in touched:
-                begin = ends[first - 1] if first else 0
-                if template.isdisjoint(grams[begin : ends[first]]):
-                    continue
-                run: set[int] = set()
-                for last in range(first, len(ends)):
-                    start = ends[last - 1] if last > first else begin
-                    own = grams[start : ends[last]]
-                    inner = own[:-1] if last < len(breaks) else own
-                    passage = run | set(inner)
-                    if len(passage) > most:
-                        break
-                    if len(passage) >= least:
-                        score = 2 * len(passage & template) / (len(passage) + len(template))
-                        if score >= self.threshold and (best is None or score > best.score):
-                            best = Match(name, score, first, last)
-                    run.update(own)
-        return best
+        words = word_hashes(text.lower().translate(_PLAIN))[1]
+        line = lambda word: int(np.searchsorted(breaks, words[word]))
+        return [Match(name, p.score, line(p.begin), line(p.end + 1)) for name, p in sorted(best.items(), key=lambda x: x[1].begin)]
 
 
 def licence_column(text: Column | str, threshold: float = THRESHOLD) -> Column:
-    """The best licence match of a text column, as a struct with ``licence``, ``score``, ``first_line`` and ``last_line``."""
-    fields = pa.struct([("licence", pa.string()), ("score", pa.float64()), ("first_line", pa.int32()), ("last_line", pa.int32())])
+    """The licences that a text column states: an array of ``licence``, ``score``, ``first_line`` and ``last_line``."""
+    fields = pa.list_(pa.struct([("licence", pa.string()), ("score", pa.float64()), ("first_line", pa.int32()), ("last_line", pa.int32())]))
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = LicenceScanner(threshold=threshold)
         for texts in batches:
-            found = [scanner.best(t) for piece in pieces(texts) for t in piece]
-            yield pa.array([None if m is None else vars(m) for m in found], fields)
+            yield pa.array([[vars(m) for m in scanner.find(t)] for piece in pieces(texts) for t in piece], fields)
 
-    return F.arrow_udf(scan, "licence string, score double, first_line int, last_line int")(text)
+    return F.arrow_udf(scan, "array<struct<licence string, score double, first_line int, last_line int>>")(text)
 
 
 def find_licences(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each ``doc_id`` with its ``licence``, the match's ``score`` and the lines it spans."""
-    return docs.select("doc_id", licence_column("text", threshold).alias("match")).select("doc_id", "match.*")
+    """Each ``doc_id`` with every ``licence`` it states, the match's ``score`` and the lines it spans."""
+    found = docs.select("doc_id", licence_column("text", threshold).alias("matches"))
+    return found.select("doc_id", F.explode_outer("matches").alias("match")).select("doc_id", "match.*")

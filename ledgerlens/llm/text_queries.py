@@ -14,7 +14,7 @@ from ledgerlens.sources.tables import read_table
 
 
 def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The licence that each document states, if any, and the lines that state it."""
+    """Every licence that each document states, if any, and the lines that state it."""
     return find_licences(documents(spark, base_dir))
 
 

@@ -167,6 +167,13 @@ def test_licences(spark):
     assert rows[1].score > 0.95 and rows[1].first_line == 1
 
 
+def test_licences_within_lines(spark):
+    apache = "Copyright 2024 Example Ltd. Licensed under the Apache License, Version 2.0. See our site for more."
+    texts = [apache, f"{prose(1)} {apache} {prose(2)}", f"{prose(3)} Released under the MIT License. {prose(4)}\n{apache}", f"{TEMPLATES[2][1]} {prose(5)} {TEMPLATES[3][1]}"]
+    rows = [(r.doc_id, r.licence, r.first_line) for r in find_licences(frame(spark, texts)).collect()]
+    assert sorted(rows) == [(0, "Apache-2.0", 0), (1, "Apache-2.0", 0), (2, "Apache-2.0", 1), (2, "MIT", 0), (3, "ISC", 0), (3, "MIT", 0)]
+
+
 def test_accuracies_are_recovered():
     rng = np.random.default_rng(1)
     truth, right = rng.random(40_000) < 0.7, np.array([0.95, 0.8, 0.7, 0.6])
