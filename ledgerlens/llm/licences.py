@@ -7,7 +7,8 @@ coefficient, so the best passages begin and end with runs of matching bigrams,
 and only those are compared, within the size bounds that follow from a template.
 
 Where passages of several templates overlap, the one that exceeds the threshold
-by most bigrams counts, so near relatives are told apart.
+by most bigrams counts, so near relatives are told apart.  A notice also needs the name and version that
+tell its licence from others.
 
 Defined results: a document that is NULL, empty or has no passage near enough has
 one row with no licence (NULL); another has a row for each licence found, with its
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ from ledgerlens.llm.shingles import word_hashes
 #: Least Dice coefficient of a passage that counts as a licence.
 THRESHOLD = 0.8
 
-#: Licence notices and short licence texts, by licence name.
-TEMPLATES = [
+#: Licence notices and short licence texts that follow no pattern, by licence name.
+_LISTED = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
@@ -45,6 +47,70 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+#: Names by which notices call a licence.
+_NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": ["The Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+}
+
+#: The GNU licences and their versions.
+_GNU = {
+    "GPL": ("General Public License", ["1", "2", "3"]),
+    "LGPL": ("Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("Affero General Public License", ["3"]),
+}
+_GNU_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+_MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+#: The parts of Creative Commons licences, and how each version calls itself.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+#: What a passage must hold to be one of the listed notices, where other licences or versions are worded alike.
+_TELLING = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Version 2.0"],
+    "GPL-3.0": ["GNU General Public License", "version 3"],
+    "CC-BY-NC-4.0": ["BY-NC 4.0"],
+    "CC-BY-4.0": ["Attribution 4.0"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0"],
+}
+#: The same for full texts.
+_TELLING_TEXT = {"CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0"], "MPL-1.1": ["Version 1.1"]}
+
+
+def _templates() -> list[tuple[str, str, list[str]]]:
+    """All templates: licence, text, and the phrases of the text that a passage must hold."""
+    found = [(licence, text, [] if text.startswith("Permission") else _TELLING[licence]) for licence, text in _LISTED]
+    names = [(licence, name) for licence, all_names in _NAMES.items() for name in all_names]
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            licence = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            names += [(licence, f"GNU {name}, version {version}"), (licence, f"GNU {name} v{version}"), (licence, f"GNU {short} v{version}"), (licence, f"GNU {short} version {version}"), (licence, f"GNU {short}v{version}")]
+            found.append((licence, _GNU_NOTICE.format(name=name, version=version), [f"GNU {name}", f"version {version} of"]))
+    for part, name in _COMMONS.items():
+        for version, kind in _COMMONS_VERSIONS.items():
+            names += [(f"CC-{part}-{version}", f"Creative Commons {name} {version} {kind} License"), (f"CC-{part}-{version}", f"CC {part} {version}")]
+            found.append((f"CC-{part}-{version}", f"Creative Commons {name} {version} {kind} Public License", [f"{name} {version}"]))
+    found.append(("MPL-2.0", _MPL_NOTICE, ["v. 2.0"]))
+    for licence, name in names:
+        found += [(licence, f"Licensed under {name}", [name]), (licence, f"Licensed under the {name}", [name]), (licence, f"Under the terms of the {name}", [name])]
+    for file in sorted(files("ledgerlens.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        licence = file.name.removesuffix(".txt")
+        found.append((licence, file.read_text(encoding="utf-8"), _TELLING_TEXT.get(licence, [])))
+    return found
+
+
+#: Licence notices and full texts, each with the phrases that a passage must hold.
+TEMPLATES = _templates()
+
 #: Bytes that part words, besides white space: ASCII punctuation.
 _PUNCTUATION = bytes([*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])
 _PLAIN = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -92,20 +158,23 @@ def _apart(passages: list[_Passage]) -> list[_Passage]:
 class LicenceScanner:
     """Compares the passages of documents with licence templates."""
 
-    def __init__(self, templates: list[tuple[str, str]] | None = None, threshold: float = THRESHOLD):
-        templates = TEMPLATES if templates is None else templates
+    def __init__(self, templates: list[tuple[str, str, list[str]]] = TEMPLATES, threshold: float = THRESHOLD):
         self.threshold = threshold
-        self.names = [name for name, *_ in templates]
-        sets = [np.unique(_bigrams(text.encode())[0]) for _, text, *_ in templates]
+        self.names = [name for name, _, _ in templates]
+        sets = [np.unique(_bigrams(text.encode())[0]) for _, text, _ in templates]
         self.sizes = np.array([len(s) for s in sets])
         self.known = np.unique(np.concatenate(sets))
         self.within = np.zeros((len(self.known), len(sets)), dtype=bool)
         for i, own in enumerate(sets):
             self.within[np.searchsorted(self.known, own), i] = True
+        self.telling = [np.unique(np.concatenate([_bigrams(p.encode())[0] for p in phrases])) if phrases else None for _, _, phrases in templates]
 
-    def _passages(self, template: int, matches: np.ndarray, before: np.ndarray) -> list[_Passage]:
+    def _passages(self, template: int, grams: np.ndarray, matches: np.ndarray, before: np.ndarray) -> list[_Passage]:
         """The passages near enough to a template, given which bigrams match it and where each last stood before."""
-        size = int(self.sizes[template])
+        size, telling = int(self.sizes[template]), self.telling[template]
+        tells = None if telling is None else np.isin(grams, telling)
+        if tells is not None and len(np.unique(grams[tells])) < len(telling):
+            return []
         most = size_bounds(size, self.threshold)[1]
         found = []
         for begin in np.flatnonzero(matches & ~np.concatenate([[False], matches[:-1]])).tolist():
@@ -118,6 +187,8 @@ class LicenceScanner:
                 span *= 2
             shared = np.cumsum(new & matches[begin : begin + span])
             scores = 2 * shared / (sizes + size)
+            if tells is not None:
+                scores[np.cumsum(new & tells[begin : begin + span]) < len(telling)] = 0
             best = int(np.argmax(scores))
             if scores[best] >= self.threshold:
                 excess = float(2 * shared[best] - self.threshold * (sizes[best] + size))
@@ -140,7 +211,7 @@ class LicenceScanner:
         before = np.full(len(grams), -1)
         again = grams[order[1:]] == grams[order[:-1]]
         before[order[1:][again]] = order[:-1][again]
-        found = [p for t in able.tolist() for p in self._passages(t, hits & self.within[at, t], before)]
+        found = [p for t in able.tolist() for p in self._passages(t, grams, hits & self.within[at, t], before)]
         best: dict[str, _Passage] = {}
         for passage in _apart(sorted(found, key=lambda p: (-round(p.excess, 6), -p.score, p.template, p.begin))):
             best.setdefault(self.names[passage.template], passage)

@@ -129,7 +129,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in sorted(os.walk(package_dir)):
             for name in sorted(files):
-                if name.endswith(".py"):
+                if name.endswith((".py", ".txt")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     data = buffer.getvalue()

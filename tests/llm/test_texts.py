@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from ledgerlens.llm.licences import TEMPLATES, find_licences
+from ledgerlens.llm.licences import TEMPLATES, LicenceScanner, find_licences
 from ledgerlens.llm.line_dedup import remove_boilerplate
 from ledgerlens.llm.mixing import mix, mixed_documents
 from ledgerlens.llm.quality import classify_quality, learn_accuracies
@@ -174,6 +174,15 @@ def test_licences_within_lines(spark):
     assert sorted(rows) == [(0, "Apache-2.0", 0), (1, "Apache-2.0", 0), (2, "Apache-2.0", 1), (2, "MIT", 0), (3, "ISC", 0), (3, "MIT", 0)]
 
 
+def test_each_template_is_told_from_its_relatives():
+    scanner = LicenceScanner()
+    for licence, text, _ in TEMPLATES:
+        found = [m.licence for m in scanner.find(f"{prose(1)} {text} {prose(2)}".encode())]
+        assert found == [licence], (licence, text[:80], found)
+    for other in ("Licensed under the Apache License, Version 1.1.", "Licensed under the Example Public License, version 3."):
+        assert scanner.find(other.encode()) == []
+
+
 def test_accuracies_are_recovered():
     rng = np.random.default_rng(1)
     truth, right = rng.random(40_000) < 0.7, np.array([0.95, 0.8, 0.7, 0.6])
