@@ -142,6 +142,17 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    dropped = similar_documents(docs, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Rows are judged each by its own text, also where ids repeat.  Of rows with the
+    same id and text one stays; of one id's different texts only copies go, and if
+    they are copies of each other the first in order stays.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        ordered = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), "text")
+        rows = written(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

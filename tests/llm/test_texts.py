@@ -60,6 +60,15 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    one, two, three = prose(1), prose(2), prose(3)
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, two.upper()), (4, None), (4, None), (5, three), (5, three + " end")]
+    docs = ready(spark).createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(1, one), (2, two), (4, None), (5, three)]
+
+
 def test_sides_compare_only_across():
     sets = [np.arange(20, dtype=np.uint64)] * 4
     assert link_similar(sets).tolist() == [0, 0, 0, 0]
