@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.licences import find_licences
 from ledgerlens.llm.line_dedup import remove_boilerplate
+from ledgerlens.llm.passages import remove_repeated_passages
 from ledgerlens.llm.quality import classify_quality
 from ledgerlens.llm.runtime import documents
 from ledgerlens.llm.text_dedup import similar_documents
@@ -37,3 +39,10 @@ def remove_boilerplate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return similar_documents(documents(spark, base_dir))
+
+
+def remove_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages found elsewhere too, and a digest of the text without them."""
+    cleaned = remove_repeated_passages(documents(spark, base_dir))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))

@@ -34,3 +34,26 @@ def kept_texts(texts: list[bytes], bounds: np.ndarray, removed: np.ndarray) -> l
             words = [words[i] for i in np.flatnonzero(~gone).tolist()]
         out.append(b" ".join(words))
     return out
+
+
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on; none where the words end before."""
+    if len(hashes) < length:
+        return hashes[:0]
+    whole, have = np.zeros(len(hashes) + 1, dtype=np.uint64), 0
+    power, size = hashes, 1
+    while True:
+        # ``power`` has the hashes of ``size`` words; those that make up ``length`` are put together.
+        if length & size:
+            after = power[have : have + len(whole)]
+            whole = whole[: len(after)] * np.uint64(pow(_FACTOR, size, 1 << 64)) + after
+            have += size
+        if have == length:
+            break
+        power = power[:-size] * np.uint64(pow(_FACTOR, size, 1 << 64)) + power[size:]
+        size *= 2
+    whole = (whole ^ (whole >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return whole ^ (whole >> np.uint64(29))
