@@ -168,8 +168,11 @@ class PassageFinder:
 
     @staticmethod
     def _symbols(hashes: np.ndarray) -> list[int]:
-        """Words as the small integers that an automaton takes; what it finds is compared by whole hashes."""
-        return (hashes >> np.uint64(33)).tolist()
+        """Six bits of each word: an automaton tries the branches of a state in turn, so few are fast.
+
+        Whole hashes are compared where it finds a phrase.
+        """
+        return (hashes >> np.uint64(58)).tolist()
 
     def _found(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where a phrase ends in the texts, and in a passage: every pair of such places."""
