@@ -149,7 +149,8 @@ class PassageFinder:
 
     def __init__(self, passages: list[bytes]):
         self._words, self._bounds = hashed_words(passages)
-        at = np.unique(window_phrases(self._words, self._bounds)[1])
+        _, at, self._phrases = window_phrases(self._words, self._bounds)
+        at = np.unique(at)
         symbols = self._symbols(self._words)
         # Places of a phrase count once for each surroundings, as far as a window reaches.
         places: dict[tuple, dict[tuple, int]] = {}
@@ -175,28 +176,30 @@ class PassageFinder:
         return (hashes >> np.uint64(58)).tolist()
 
     def _found(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a phrase ends in the texts, and in a passage: every pair of such places."""
+        """Where a phrase begins in the texts, and in a passage: every pair of such places."""
         if not len(self._places):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         hits = np.array(list(self._automaton.iter(tuple(self._symbols(hashes)))), dtype=np.int64).reshape(-1, 2)
         count = self._count[hits[:, 1]]
         number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(hits[:, 0], count), self._places[np.repeat(self._first[hits[:, 1]], count) + number] + PHRASE - 1
+        at, place = np.repeat(hits[:, 0] - PHRASE + 1, count), self._places[np.repeat(self._first[hits[:, 1]], count) + number]
+        same = sequence_hashes(hashes, PHRASE)[at] == self._phrases[place]
+        return at[same], place[same]
 
     def shared(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which words of some texts lie in a window that a passage holds."""
         at, place = self._found(hashes)
         text, passage = np.searchsorted(bounds, at, side="right"), np.searchsorted(self._bounds, place, side="right")
-        # Words from the phrase's last one back, and after it.
-        before = self._reach(hashes, at + 1, place + 1, np.minimum(at - bounds[text - 1], place - self._bounds[passage - 1]) + 1, -1)
-        after = self._reach(hashes, at, place, np.minimum(bounds[text] - at, self._bounds[passage] - place) - 1, 1)
-        wide = (before >= PHRASE) & (before + after >= WINDOW)
-        return marked(len(hashes), (at + 1 - before)[wide], (at + 1 + after)[wide])
+        before = self._reach(hashes, at, place, np.minimum(at - bounds[text - 1], place - self._bounds[passage - 1]), -1)
+        room = np.minimum(bounds[text] - at, self._bounds[passage] - place) - PHRASE
+        after = self._reach(hashes, at + PHRASE - 1, place + PHRASE - 1, room, 1)
+        wide = (room >= 0) & (before + PHRASE + after >= WINDOW)
+        return marked(len(hashes), (at - before)[wide], (at + PHRASE + after)[wide])
 
     def _reach(self, hashes: np.ndarray, at: np.ndarray, place: np.ndarray, room: np.ndarray, way: int) -> np.ndarray:
-        """How many words text and passage share on one side, within ``room`` and as far as a window with the phrase goes."""
+        """How many words text and passage share beyond a phrase, within ``room`` and as far as its windows go."""
         reach, going = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
-        for step in range(1, (WINDOW if way < 0 else WINDOW - PHRASE) + 1):
+        for step in range(1, WINDOW - PHRASE + 1):
             going = going[room[going] >= step]
             going = going[hashes[at[going] + way * step] == self._words[place[going] + way * step]]
             reach[going] = step
