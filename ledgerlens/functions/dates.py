@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 
-# Leading/trailing white space of any kind (Spark's trim only strips blanks).
-_OUTER_SPACE = r"^\s+|\s+$"
+# Leading/trailing white space of any kind, no-break and wide spaces among it (Spark's trim only strips blanks).
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 # A date at the start of the text, then nothing, or a space or 'T' and anything.
 _WRITTEN_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
 # Full event time: date, space or 'T', time, optional fraction, optional offset.

@@ -1,10 +1,11 @@
 """Decoding and validating transaction messages.
 
 A message body should be one JSON object holding the 23 transaction fields.
-It is parsed once into ``map<string, variant>``: that keeps every key, tells
+It is parsed into ``map<string, variant>``: that keeps every key, tells
 an absent key from a JSON ``null``, accepts the bare ``NaN``/``Infinity``
 tokens some producers write, and keeps each value's JSON type so that a
-string cannot pass for a number.  Everything stays in JVM expressions, so
+string cannot pass for a number.  A second reading keeps the digits of long
+numbers in text fields.  Everything stays in JVM expressions, so
 the same columns serve a batch read of the topic and a streaming one.
 """
 
@@ -24,6 +25,8 @@ from ledgerlens.schema import (
 )
 
 PARSED = "_parsed"
+#: The transaction fields of a parsed message as they were written; strings without quotes and escapes.
+TOKENS = "_tokens"
 
 # Reject reasons, in the order the checks run; the first failure wins.
 MALFORMED_JSON = "malformed_json"
@@ -39,16 +42,31 @@ _INT_MAX = 2_147_483_647
 _BODY_END = "end_of_message_body"
 
 
-def parse_body(value: Column) -> Column:
-    """Parse a message body into ``map<string, variant>``; NULL unless it is exactly one JSON object.
+def _readings(value: Column) -> Column:
+    """Both readings of a body, as an array of one struct; NULLs unless it is exactly one JSON object.
 
     The parser stops at the end of the first value and ignores what follows.
-    So the body is parsed as a field of an object whose last field must be
-    reached: text after the body, or a brace too many, keeps it from being read.
+    So the body is read in two places: as a field of an object whose last field
+    must be reached, and as the first of two elements of an array.  Text after
+    the object that fits into one of them breaks the other.
     """
     wrapped = F.concat(F.lit('{"body":'), value, F.lit(f',"{_BODY_END}":1}}'))
-    parsed = F.from_json(wrapped, f"body map<string,variant>, {_BODY_END} int", {"allowSingleQuotes": "false"})
-    return F.when(parsed[_BODY_END] == 1, parsed["body"])
+    options = {"allowSingleQuotes": "false"}
+    typed = F.from_json(wrapped, f"body map<string,variant>, {_BODY_END} int", options)
+    fields = ", ".join(f"`{name}`: string" for name, _ in TRANSACTION_FIELDS)
+    written = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), f"array<struct<{fields}>>", options)
+
+    def checked(both: Column) -> Column:
+        whole = (both["typed"][_BODY_END] == 1) & (F.size(both["written"]) == 2)
+        return F.struct(F.when(whole, both["typed"]["body"]).alias(PARSED), F.when(whole, both["written"][0]).alias(TOKENS))
+
+    # A function of the two readings, so that each is made once.
+    return F.transform(F.array(F.struct(typed.alias("typed"), written.alias("written"))), checked)
+
+
+def parse_body(value: Column) -> Column:
+    """Parse a message body into ``map<string, variant>``; NULL unless it is exactly one JSON object."""
+    return _readings(value)[0][PARSED]
 
 
 def _value(parsed: Column, key: str) -> Column:
@@ -125,56 +143,47 @@ def reject_reason(parsed: Column) -> Column:
     )
 
 
-def _decode_text(parsed: Column, key: str) -> Column:
-    """A text field: the JSON string as written; numbers as their digits; null/NaN as NULL."""
-    t = _json_type(parsed, key)
-    v = _value(parsed, key)
-    return (
-        F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-        .when(_is_non_finite(parsed, key), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(v, "$", "string"))
-    )
-
+def _decode_field(name: str, type_name: str) -> Column:
+    """A field from the text it was written as, which is faster to reach than its parsed value.
 
-def _decode_field(parsed: Column, key: str, type_name: str) -> Column:
+    Text fields keep a number's digits, however many.  Bare NaN and Infinity
+    come with quotes, so that only a look at the parsed value tells them from such text.
+    """
+    token = F.col(TOKENS)[name]
     if type_name == "string":
-        return _decode_text(parsed, key)
-    v = _value(parsed, key)
-    if type_name == "double":
-        d = _as_double(parsed, key)
-        return F.when(_is_non_finite(parsed, key), F.lit(None).cast("double")).otherwise(d)
+        bare = token.isin('"NaN"', '"Infinity"', '"-Infinity"')
+        return F.when(~bare | (_json_type(F.col(PARSED), name) == "STRING"), token)
     if type_name == "int":
-        d = _as_double(parsed, key)
-        return F.when(_is_integral(d), d.cast("int"))
-    if type_name == "boolean":
-        return F.try_variant_get(v, "$", "boolean")
-    raise ValueError(type_name)
+        number = token.try_cast("double")
+        return F.when(_is_integral(number), number.cast("int"))
+    return token.try_cast(type_name)
 
 
-def decoded_fields(parsed: Column) -> list[Column]:
-    """The 23 typed transaction fields of a parsed (valid) message, bound by name."""
-    return [_decode_field(parsed, name, t).alias(name) for name, t in TRANSACTION_FIELDS]
+def decoded_fields() -> list[Column]:
+    """The 23 typed transaction fields of a classified (valid) message, bound by name."""
+    return [_decode_field(name, t).alias(name) for name, t in TRANSACTION_FIELDS]
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add the parsed body as a helper column."""
-    return messages.withColumn(PARSED, parse_body(F.col("value")))
+    """Add the parsed body as helper columns."""
+    return messages.select("*", F.inline(_readings(F.col("value"))))
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` to topic-shaped rows (NULL for valid messages)."""
-    return with_parsed(messages).withColumn("reject_reason", reject_reason(F.col(PARSED)))
+    """Add ``reject_reason`` to topic-shaped rows (NULL for valid messages).
+
+    Parsed bodies and reasons come out of generators, below which Spark moves no
+    filter.  Otherwise a filter on the reason would hold copies of the whole
+    validation, and of the parser, and run each of them.
+    """
+    reasoned = with_parsed(messages).withColumn("_reason", reject_reason(F.col(PARSED)))
+    return reasoned.select("*", F.inline(F.array(F.struct(F.col("_reason").alias("reject_reason"))))).drop("_reason")
 
 
 def decode_valid(classified: DataFrame) -> DataFrame:
     """Typed rows of the valid messages of a classified frame, with their topic position."""
-    parsed = F.col(PARSED)
-    return classified.where(F.col("reject_reason").isNull()).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("message_time"),
-        *decoded_fields(parsed),
-    )
+    valid = classified.where(F.col("reject_reason").isNull())
+    return valid.select("partition", "offset", F.col("timestamp").alias("message_time"), *decoded_fields())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -21,10 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, NON_FEATURE_FIELDS, NUMERIC_FEATURES
-
-# Vocabularies up to this many entries are broadcast to the encoding join;
-# larger ones use a shuffled join.
-BROADCAST_VOCABULARY_LIMIT = 2_000_000
+from ledgerlens.session import written
 
 STATS_COLUMNS = ["feature", "value", "index", "mean", "std"]
 
@@ -87,9 +84,8 @@ class FeatureStats:
             if std is None or std == 0.0:
                 std = 1.0
             numeric[f] = (float(mean), float(std))
-        # Fitted once: checkpointed so every encoding join reads the same small table
-        # instead of recomputing it from the labelled data.
-        vocabulary = _vocabulary(labelled).checkpoint(eager=True)
+        # Fitted once: every encoding join reads the same files, by whose size Spark chooses how to join.
+        vocabulary = written(_vocabulary(labelled), "vocabulary")
         counts = {r["feature"]: int(r["n"]) for r in vocabulary.groupBy("feature").agg(F.count("*").alias("n")).collect()}
         return cls(numeric=numeric, category_counts={f: counts.get(f, 0) for f in CATEGORICAL_FEATURES}, vocabulary=vocabulary)
 
@@ -117,10 +113,6 @@ class FeatureStats:
         counts = {r["feature"]: int(r["n"]) for r in vocabulary.groupBy("feature").agg(F.count("*").alias("n")).collect()}
         return cls(numeric=numeric, category_counts={f: counts.get(f, 0) for f in CATEGORICAL_FEATURES}, vocabulary=vocabulary)
 
-    @property
-    def vocabulary_size(self) -> int:
-        return sum(self.category_counts.values())
-
 
 def scaled(c: Column, mean: float, std: float) -> Column:
     """(x - mean) / std, with NULL scaling to 0.0."""
@@ -140,18 +132,14 @@ def encode(df: DataFrame, stats: FeatureStats, suffix: str = "") -> DataFrame:
     """Add (or replace, with no ``suffix``) each categorical feature by its code.
 
     Each feature is looked up in its vocabulary with a left join.  The
-    vocabulary grows with the number of distinct values, not with the data;
-    it is broadcast while its size is below ``BROADCAST_VOCABULARY_LIMIT``.
+    vocabulary grows with the number of distinct values, not with the data.
     """
-    use_broadcast = stats.vocabulary_size <= BROADCAST_VOCABULARY_LIMIT
     out = df
     for i, f in enumerate(CATEGORICAL_FEATURES):
         key, code = f"_vk{i}", f"_vc{i}"
         vocab = stats.vocabulary.where(F.col("feature") == F.lit(f)).select(
             F.col("value").alias(key), F.col("index").alias(code)
         )
-        if use_broadcast:
-            vocab = F.broadcast(vocab)
         out = out.join(vocab, out[f] == vocab[key], "left")
         unseen = F.lit(stats.category_counts[f])
         out = out.withColumn(f + suffix, F.coalesce(F.col(code), unseen).cast("int")).drop(key, code)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import messages as M
 from ledgerlens.functions.dates import event_time, utc_date
-from ledgerlens.operators.features import BROADCAST_VOCABULARY_LIMIT
 from ledgerlens.operators.ordering import number_within_key
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
 from ledgerlens.operators.store import message_versions
@@ -90,7 +89,7 @@ def outcomes(messages: DataFrame, model: LinearModel) -> DataFrame:
     """
     rows = classified(messages)
     valid = F.col("reject_reason").isNull()
-    fields = M.decoded_fields(F.col(M.PARSED))
+    fields = M.decoded_fields()
     flagged = score_messages(
         rows.select("partition", "offset", F.col("timestamp").alias("message_time"), "value", "reject_reason", *fields),
         model,
@@ -209,7 +208,7 @@ def delivery_status(labelled: DataFrame, messages: DataFrame) -> DataFrame:
     """
     named = F.coalesce(~F.col("reject_reason").isin(M.MALFORMED_JSON, M.MISSING_ID), F.lit(True))
     rows = classified(messages).where(named).select(
-        *POSITION, F.col("timestamp").alias("message_time"), F.col("reject_reason").isNull().alias("valid"), *M.decoded_fields(F.col(M.PARSED))
+        *POSITION, F.col("timestamp").alias("message_time"), F.col("reject_reason").isNull().alias("valid"), *M.decoded_fields()
     )
     sent = M.distinct_messages(rows.select(KEY, *POSITION, "message_time", "valid", _fields_digest().alias("sent")))
     per_id = sent.groupBy(KEY).agg(
@@ -255,8 +254,6 @@ def feature_drift(messages: DataFrame, labelled: DataFrame) -> DataFrame:
         return df.select(F.explode(arr).alias("p")).select("p.feature", "p.value").where(F.col("value").isNotNull())
 
     seen = pairs(labelled).distinct().withColumn("_seen", F.lit(True))
-    if seen.count() <= BROADCAST_VOCABULARY_LIMIT:
-        seen = F.broadcast(seen)
     # Count each distinct topic value once before the join: the join then
     # sees one row per distinct value, not one per message.
     stream_values = pairs(msgs).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))

@@ -139,6 +139,10 @@ EDGE_CASES = [
     (body(merchant=None).replace('"merchant": null', '"merchant": NaN'), None),
     (json.dumps(dict(reversed(list(VALID.items())))), None),
     (json.dumps(VALID, indent=2), None),
+    (body() + ',"x":1', "malformed_json"),
+    (body() + ',"end_of_message_body":1} z', "malformed_json"),
+    (body() + "," + body(), "malformed_json"),
+    (body() + ",{}],[1", "malformed_json"),
 ]
 
 
@@ -155,7 +159,8 @@ def test_edge_case_reasons(spark):
 
 def test_edge_case_decoding(spark):
     cases = [body(amount=5), body(transaction_hour=1.0), body(card_number=4000000000000001),
-             body(merchant=KeyError), body(city=None), json.dumps({**VALID, "merchant": "Café"})]
+             body(merchant=KeyError), body(city=None), json.dumps({**VALID, "merchant": "Café"}),
+             body(card_number=int("1234567890" * 4)), body(merchant='"NaN"'), body(merchant=float("nan")), body(merchant=' "a\\b"\n')]
     rows = [(0, i, b) for i, b in enumerate(cases)]
     df = spark.createDataFrame(rows, "partition int, offset bigint, value string").withColumn(
         "timestamp", F.current_timestamp()
@@ -167,6 +172,8 @@ def test_edge_case_decoding(spark):
     assert out[3].merchant is None
     assert out[4].city is None
     assert out[5].merchant == "Café"
+    assert out[6].card_number == "1234567890" * 4
+    assert [out[i].merchant for i in (7, 8, 9)] == ['"NaN"', None, ' "a\\b"\n']
     # Key order does not matter: a reversed body decodes to the same row.
     rev = spark.createDataFrame([(0, 0, json.dumps(dict(reversed(list(VALID.items())))))], "partition int, offset bigint, value string")
     rev = rev.withColumn("timestamp", F.current_timestamp())
@@ -180,6 +187,9 @@ def test_validation_runs_in_the_jvm(spark, sf01):
     msgs = spark.read.parquet(f"{sf01}/txn_messages.parquet")
     plan = T.decoded(msgs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+    # The body is parsed in one place, and no filter holds a copy of the parser or the checks.
+    filters = [line for line in plan.splitlines() if " Filter " in line or "+- Filter" in line]
+    assert plan.count("from_json") == 2 and filters and not any("_parsed" in f or "from_json" in f for f in filters)
     assert M.REJECT_REASONS[0] == "malformed_json"
 
 

@@ -156,15 +156,16 @@ def test_approximate_queries_within_bounds(spark, sf01):
 
 def test_date_expressions(spark):
     texts = ["2025-03-09 23:30:00-05:00", " 2025-03-09T10:00:00 ", "2025-03-09", "09/03/2025 10:00", "n/a", "",
-             "2025-02-30 10:00:00", "0000-00-00 00:00:00", None, "2025-03-0910:00", "2025-03-09 10:00:00.5+02:00"]
+             "2025-02-30 10:00:00", "0000-00-00 00:00:00", None, "2025-03-0910:00", "2025-03-09 10:00:00.5+02:00",
+             "\u00a02025-03-09\u3000", "\u202f2025-03-09 \u2003"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.d, r.e) for r in df.select(written_date(F.col("t")).alias("d"), event_time(F.col("t")).alias("e")).collect()]
     d = dt.date(2025, 3, 9)
-    assert [g[0] for g in got] == [d, d, d, None, None, None, None, None, None, None, d]
+    assert [g[0] for g in got] == [d, d, d, None, None, None, None, None, None, None, d, d, d]
     utc = dt.timezone.utc
     expected_events = [
         dt.datetime(2025, 3, 10, 4, 30, tzinfo=utc), dt.datetime(2025, 3, 9, 10, 0, tzinfo=utc), None, None, None,
-        None, None, None, None, None, dt.datetime(2025, 3, 9, 8, 0, 0, 500000, tzinfo=utc),
+        None, None, None, None, None, dt.datetime(2025, 3, 9, 8, 0, 0, 500000, tzinfo=utc), None, None,
     ]
     for (_, e), x in zip(got, expected_events):
         assert (e is None and x is None) or e.astimezone(utc) == x
