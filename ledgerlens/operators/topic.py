@@ -28,18 +28,21 @@ def raw_messages(messages: DataFrame) -> DataFrame:
 
 
 
-def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Messages not yet in ``landed`` (matched by position), each once.
+def not_landed(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``rows`` whose position isn't in ``landed``.
 
-    Only landed rows inside the new messages' offset range can match, so the
+    Only landed rows inside the new ones' offset range can match, so the
     anti-join reads just those; parquet statistics act on that filter.
     """
-    fresh = raw_messages(messages)
-    if landed is None:
-        return fresh
-    span = fresh.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+    span = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
     candidates = landed.select(*POSITION).where(F.col("offset").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    return fresh.join(candidates, on=POSITION, how="left_anti")
+    return rows.join(candidates, on=POSITION, how="left_anti").select(*rows.columns)
+
+
+def land_raw(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """Messages not yet in ``landed`` (matched by position), each once."""
+    fresh = raw_messages(messages)
+    return fresh if landed is None else not_landed(fresh, landed)
 
 
 def classified(messages: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    fs, hpath = _hadoop(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Sorted sub-folders of ``path`` on any Hadoop file system (empty if absent)."""
     fs, hpath = _hadoop(spark, path)
@@ -52,3 +58,33 @@ def latest_attempt(spark: SparkSession, batch_dir: str) -> str | None:
         if p.rsplit("/", 1)[-1].startswith(ATTEMPT_PREFIX) and is_complete(spark, p)
     ]
     return attempts[-1] if attempts else None
+
+
+class BatchResults:
+    """A result recomputed per micro-batch under ``<root>/batch=<n>``; the newest batch counts.
+
+    Each run of a batch writes a write-once attempt, so a replayed batch
+    never removes what an earlier run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, result: DataFrame, batch_id: int) -> None:
+        write_attempt(result, f"{self.root}/batch={batch_id}")
+
+    def before(self, batch_id: int | None) -> DataFrame | None:
+        """The newest complete result from before a batch (None: of all), if any."""
+        numbers = [int(p.rsplit("=", 1)[-1]) for p in list_subdirs(self.spark, self.root)]
+        for number in sorted((n for n in numbers if batch_id is None or n < batch_id), reverse=True):
+            attempt = latest_attempt(self.spark, f"{self.root}/batch={number}")
+            if attempt is not None:
+                return self.spark.read.parquet(attempt)
+        return None
+
+    def latest(self) -> DataFrame:
+        result = self.before(None)
+        if result is None:
+            raise FileNotFoundError(f"no complete result under {self.root}")
+        return result

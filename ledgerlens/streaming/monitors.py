@@ -1,13 +1,12 @@
 """Live monitors and landing jobs that run beside the scoring stream.
 
-Stateful monitors use Spark's own streaming operators (deduplication and
-aggregation with checkpointed state); append-only logs use the file sink,
-whose commit log makes each micro-batch land exactly once across restarts.
+Monitors that count or keep every message take each one once, however late a
+copy of it arrives (see ``delivery``).  Event-time windows use Spark's own
+streaming operators and the file sink, with a watermark that bounds their state.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,36 +18,10 @@ from ledgerlens.functions.dates import event_time
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators.scoring import LinearModel, flag_of, per_record_margin
 from ledgerlens.operators.store import VersionedStore
-from ledgerlens.sources.attempts import latest_attempt, list_subdirs, write_attempt
+from ledgerlens.sources.attempts import BatchResults
 from ledgerlens.schema import KEY, LABEL
 from ledgerlens.sources.topic import encode_messages
-from ledgerlens.streaming.sources import distinct_positions
-
-_BATCH = re.compile(r"batch=(\d+)$")
-
-
-class BatchResults:
-    """A result recomputed per micro-batch under ``<root>/batch=<n>``; the newest batch counts.
-
-    Each run of a batch writes a write-once attempt, so a replayed batch
-    never removes what an earlier run wrote.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, result: DataFrame, batch_id: int) -> None:
-        write_attempt(result, f"{self.root}/batch={batch_id}")
-
-    def latest(self) -> DataFrame:
-        batches = [p for p in list_subdirs(self.spark, self.root) if _BATCH.search(p)]
-        for batch in sorted(batches, key=lambda p: int(_BATCH.search(p).group(1)), reverse=True):
-            attempt = latest_attempt(self.spark, batch)
-            if attempt is not None:
-                return self.spark.read.parquet(attempt)
-        raise FileNotFoundError(f"no complete result under {self.root}")
-
+from ledgerlens.streaming.delivery import append_new, each_once, running_totals
 
 def store_result_hook(
     store: VersionedStore, results: BatchResults, compute: Callable[[DataFrame], DataFrame]
@@ -81,38 +54,25 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def reject_counts_stream(topic: DataFrame, results: BatchResults, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running count of distinct messages per reject reason (NULL for valid ones)."""
-    counts = (
-        M.classify(distinct_positions(topic))
-        .groupBy("reject_reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: results.write(df, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return M.classify(rows).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("messages"))
+
+    return each_once(topic, running_totals(results, count, ["reject_reason"]), checkpoint, trigger)
 
 
 def flagged_per_arrival_hour_stream(
     topic: DataFrame, model: LinearModel, results: BatchResults, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Scored and flagged valid messages per one-hour arrival window; nothing is dropped as late."""
-    scored = _scored_valid(distinct_positions(topic), model)
-    windows = scored.groupBy(F.window("message_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("scored"), F.count(F.when(F.col("is_fraudulent"), F.lit(1))).alias("flagged")
-    )
-    out = windows.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "scored", "flagged"
-    )
-    return (
-        out.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: results.write(df, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        windows = _scored_valid(rows, model).groupBy(F.window("message_time", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("scored"), F.count(F.when(F.col("is_fraudulent"), F.lit(1))).alias("flagged")
+        )
+        return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "scored", "flagged")
+
+    return each_once(topic, running_totals(results, count, ["window_start", "window_end"]), checkpoint, trigger)
 
 
 def append_stream(
@@ -132,16 +92,17 @@ def append_stream(
 
 def scored_log_stream(topic: DataFrame, model: LinearModel, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every scored valid message (position, id, margin, flag) to a log table."""
-    scored = _scored_valid(distinct_positions(topic), model).select(
-        "partition", "offset", KEY, "margin", "is_fraudulent"
-    )
-    return append_stream(scored, path, checkpoint, trigger)
+    append = append_new(path)
+
+    def log(rows: DataFrame, batch_id: int) -> None:
+        append(_scored_valid(rows, model).select("partition", "offset", KEY, "margin", "is_fraudulent"), batch_id)
+
+    return each_once(topic, log, checkpoint, trigger)
 
 
 def raw_landing_stream(topic: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy the topic into a raw table, each position once, before any parsing."""
-    raw = distinct_positions(topic.select("partition", "offset", "timestamp", "value"))
-    return append_stream(raw, path, checkpoint, trigger, partition_by=["partition"])
+    return each_once(topic.select("partition", "offset", "timestamp", "value"), append_new(path, ["partition"]), checkpoint, trigger)
 
 
 def event_time_by_arrival() -> Column:

@@ -280,3 +280,42 @@ def test_event_times_do_not_run_ahead_of_arrival(spark):
     rows = spark.createDataFrame(sent, "timestamp string").withColumn("message_time", F.lit("2024-01-01 12:00:00").cast("timestamp"))
     got = [r[0] for r in rows.select(MON.event_time_by_arrival().cast("string")).collect()]
     assert got == ["2024-01-01 10:00:00", "2024-01-01 12:00:00", None]
+
+
+def test_each_message_is_taken_once(spark, sf01, scratch):
+    from ledgerlens.streaming import delivery as D
+
+    landing = os.path.join(scratch, "landing")
+    chunks = land_in_chunks(f"{sf01}/txn_messages.parquet", landing, 4)
+    for i, part in enumerate(chunks[:3]):
+        land(part, landing, i)
+    msgs = spark.read.parquet(f"{sf01}/txn_messages.parquet")
+    raw, checkpoint = os.path.join(scratch, "raw"), os.path.join(scratch, "ck")
+    append, calls = D.append_new(raw), {"n": 0}
+
+    def crashing(rows, batch_id):
+        append(rows, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the rows were written")
+
+    with pytest.raises(Exception, match="simulated crash"):
+        D.each_once(topic_stream(spark, landing, max_files_per_trigger=1), crashing, checkpoint).awaitTermination()
+    # The batch runs again; then all messages come a second time, the oldest last.
+    for i, part in enumerate([chunks[3], *chunks[::-1]]):
+        land(part, landing, 3 + i)
+    D.each_once(topic_stream(spark, landing, max_files_per_trigger=1), append, checkpoint).awaitTermination()
+    assert rows_of(spark.read.parquet(raw).select(*T.RAW_COLUMNS).collect()) == rows_of(T.raw_messages(msgs).collect())
+    # What is kept doesn't grow with the topic: one range for each unbroken run of offsets.
+    ranges = D.SeenPositions(spark, f"{checkpoint}-positions").ranges.latest().collect()
+    positions = sorted({(r.partition, r.offset) for r in msgs.select("partition", "offset").collect()})
+    starts = sum((p, o - 1) not in set(positions[max(i - 1, 0) : i]) for i, (p, o) in enumerate(positions))
+    assert len(ranges) == starts and sum(r["last"] - r["first"] + 1 for r in ranges) == len(positions)
+
+
+def test_ranges_merge_where_they_touch(spark):
+    from ledgerlens.streaming.delivery import merged_ranges
+
+    rows = [(0, 5, 9), (0, 0, 3), (0, 4, 4), (0, 6, 7), (0, 12, 12), (0, 12, 12), (1, 3, 3), (1, 1, 1)]
+    merged = merged_ranges(spark.createDataFrame(rows, "partition int, first long, last long"))
+    assert sorted(map(tuple, merged.collect())) == [(0, 0, 9), (0, 12, 12), (1, 1, 1), (1, 3, 3)]
