@@ -7,8 +7,7 @@ deduplication.
 
 HyperLogLog sketches of each line's sites, which merge as rows are aggregated,
 first tell which lines may be boilerplate: a line found in a third of all
-documents costs one sketch a task.  Only documents that hold such a line are
-compared with each other, and only such lines get exact counts.
+documents costs one sketch a task.  Only such lines get exact counts.
 
 Defined results: a NULL text stays NULL; blank lines are never boilerplate; a
 text all of whose lines are removed becomes empty.  Documents with a NULL source
@@ -46,7 +45,8 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     spread = lines.join(often, "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"))
     wide = written(spread.where(F.col("sites") >= min_sites * (1 - NEAR)).select("line"), "wide-lines")
     held = written(lines.join(wide, "line"), "wide-line-rows")
-    copies = similar_documents(docs.join(held.select("doc_id").distinct(), "doc_id", "left_semi")).select("doc_id", "component_id")
+    # All documents are compared: picking those that hold such a line would shuffle every text once more.
+    copies = similar_documents(docs).select("doc_id", "component_id")
     # Of each group of copies, the first document that holds the line stands for all.
     once = held.join(copies.distinct(), "doc_id").groupBy("line", "component_id").agg(F.min_by("site", F.struct("doc_id", "site")).alias("site"))
     # Distinct values are counted in two steps, so a frequent line's rows are combined before they meet.

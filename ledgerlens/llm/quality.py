@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import pieces
-from ledgerlens.llm.runtime import written
+from ledgerlens.llm.runtime import sampled, written
 from ledgerlens.llm.shingles import word_hashes
 
 TRAINING_DOCUMENTS = 10_000
@@ -178,8 +178,7 @@ def learn_scorer(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray:
     patterns = np.array([r.votes for r in counted])
     good, _ = learn_accuracies(patterns, np.array([r["count"] for r in counted], dtype=float))
     belief = {tuple(r.votes): g for r, g in zip(counted, good)}
-    share = min(1.0, most / sum(r["count"] for r in counted))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.where(sampled("doc_id", most, sum(r["count"] for r in counted)))
     rows = chosen.select(features_column("text").alias("at"), votes_column("text").alias("votes")).collect()
     return train_scorer([np.array(r["at"], dtype=np.int32) for r in rows], np.array([belief[tuple(r["votes"])] for r in rows]))
 

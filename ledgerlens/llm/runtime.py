@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import prepare, work_dir
 from ledgerlens.sources.tables import read_table
@@ -32,3 +33,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table of documents: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
     return read_table(ready(spark), base_dir, "documents")
+
+
+def sampled(key: str, most: int, rows: int) -> Column:
+    """Whether a row is in a sample of about ``most`` of ``rows`` rows, by the hash of its key.
+
+    All 64 bits count, so that the share may be as small as it has to be.
+    """
+    if rows <= most:
+        return F.lit(True)
+    return F.xxhash64(key) < F.lit((most << 64) // rows - (1 << 63))

@@ -31,12 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.runtime import written
+from ledgerlens.llm.runtime import sampled, written
 
 #: Most labelled documents that a lexicon is learned from.
 TRAINING_DOCUMENTS = 20_000
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
+#: Documents whose candidates are counted together, before Spark adds them up.
+COUNTED_TOGETHER = 64
 #: Documents of a class an entry must be found in.
 SUPPORT = 4
 #: Least log-odds of a lexicon entry, and most of an exception.
@@ -103,15 +105,14 @@ def _features(text: str | None) -> set[str]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter()
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            counts.update((f, toxic) for f in _features(text))
-        rows = list(counts.items())
-        yield pa.RecordBatch.from_pydict({
-            "entry": pa.array([k[0] for k, _ in rows], pa.string()),
-            "toxic": pa.array([n if k[1] else 0 for k, n in rows], pa.int64()),
-            "clean": pa.array([0 if k[1] else n for k, n in rows], pa.int64()),
-        })
+        for start in range(0, len(batch), COUNTED_TOGETHER):
+            some = batch.slice(start, COUNTED_TOGETHER)
+            counts = Counter(), Counter()
+            for text, toxic in zip(some.column("text").to_pylist(), some.column("toxic").to_pylist()):
+                counts[bool(toxic)].update(_features(text))
+            entries = list(counts[0] | counts[1])
+            numbers = [pa.array([own[e] for e in entries], pa.int64()) for own in counts]
+            yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), numbers[1], numbers[0]], ["entry", "toxic", "clean"])
 
 
 def _weights(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
@@ -147,8 +148,7 @@ def _fit_score(signals: np.ndarray, toxic: np.ndarray, steps: int = 50, penalty:
 def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
     """A lexicon from documents with ``doc_id``, ``text`` and the label ``toxic`` (0 or 1; NULL is left out)."""
     known = labelled.where("toxic is not null")
-    share = min(1.0, most / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "toxic").cache()
+    sample = known.where(sampled("doc_id", most, known.count())).select("text", "toxic").cache()
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

@@ -10,7 +10,7 @@ from ledgerlens.llm.licences import TEMPLATES, LicenceScanner, find_licences
 from ledgerlens.llm.line_dedup import remove_boilerplate
 from ledgerlens.llm.mixing import mix, mixed_documents
 from ledgerlens.llm.quality import classify_quality, learn_accuracies
-from ledgerlens.llm.runtime import ready
+from ledgerlens.llm.runtime import ready, sampled
 from ledgerlens.llm.text_dedup import link_similar, similar_documents, without_near_duplicates
 from ledgerlens.llm.toxicity import held_out, learn_lexicon, toxicity_column
 
@@ -210,3 +210,14 @@ def test_quality_agrees_with_labels(spark, sf01):
     assert sum(good) / len(good) > 0.98 and sum(bad) / len(bad) < 0.15
     odd = classify_quality(frame(spark, [None, "", "x" * 100_000])).collect()
     assert [r.keep for r in odd[:2]] == [False, False] and classify_quality(docs.limit(0)).count() == 0
+
+
+def test_samples_of_any_share(spark):
+    ids = ready(spark).range(200_000)
+    assert ids.where(sampled("id", 50, 40)).count() == 200_000
+    for most, rows in ((20_000, 200_000), (5_000, 50_000_000)):
+        expected = 200_000 * most / rows
+        assert abs(ids.where(sampled("id", most, rows)).count() - expected) <= 5 * expected**0.5
+    # With a made-up count of 10^12 documents the share is small, but not 0.
+    least = ids.selectExpr("min(xxhash64(id)) as h").first().h
+    assert (10_000 << 64) // 10**12 > 10**11 and ids.where(sampled("id", 10_000, 10**12)).count() <= 1 and least < 0
