@@ -10,11 +10,15 @@ files are split among tasks.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import LABELLED_FIELDS
+from ledgerlens.session import prepare
 
 CSV_OPTIONS = {
     "header": "true",
@@ -35,14 +39,37 @@ def read_labelled_csv(
     Spark takes the names from one file's header, so files are read together
     only where their headers agree.
     """
-    by_header: dict[str, list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        by_header.setdefault(_first_line(spark, file), []).append(file)
-    # Without a header (no files, or empty ones) there are no columns to bind.
-    groups = [_bound(spark, files, fields) for header, files in sorted(by_header.items()) if header]
-    if not groups:
+    headers = _headers(prepare(spark), path)
+    if not headers:
         raise ValueError(f"no CSV header in {path}")
-    return functools.reduce(DataFrame.unionByName, groups)
+    return functools.reduce(DataFrame.unionByName, [_bound(spark, files, fields) for _, files in sorted(headers.items())])
+
+
+def _headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """Each distinct header line with the files that have it; empty files have none.
+
+    Every part of a file is a task, which stops after its first lines, so
+    files are neither read whole nor opened one after another.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # A file counts as a full task, however small; otherwise a task has several and can't stop after the first.
+    packing = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(packing)
+    spark.conf.set(packing, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        first = lines.mapInArrow(_first_line, lines.schema).where(F.col("file_block_start") == 0)
+        found = first.groupBy("value").agg(F.collect_list("file_path").alias("files")).collect()
+    finally:
+        spark.conf.set(packing, before)
+    # The reader takes paths, while the metadata column holds URIs.
+    return {r.value: [unquote(file) for file in r.files] for r in found if r.value}
+
+
+def _first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
 
 
 def _bound(spark: SparkSession, files: list[str], fields: list[tuple[str, str]]) -> DataFrame:
@@ -53,18 +80,6 @@ def _bound(spark: SparkSession, files: list[str], fields: list[tuple[str, str]])
     return raw.select(*[_typed(n, t) for n, t in fields])
 
 
-def _first_line(spark: SparkSession, file: str) -> str:
-    """The first line of a file on any Hadoop file system; only its first block is read."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
 def _typed(name: str, type_name: str):
     """Cast a text cell to its declared type; a cell that does not fit fails the read.
 
