@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import FeatureStats, fitted_features, per_record_features
-from ledgerlens.schema import FEATURE_ROLES, FEATURES
+from ledgerlens.schema import FEATURE_ROLES, FEATURES, KEY
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,37 @@ def score_fitted(df: DataFrame, models: list[LinearModel], stats: FeatureStats,
     return score_prepared(fitted_features(df, stats, keep), models, keep)
 
 
+def average_features(labelled: DataFrame, stats: FeatureStats) -> dict[str, float]:
+    """The mean prepared value of every feature over the rows its statistics were fitted on.
+
+    Scaled numbers average 0 by construction, and so does everything without rows.
+    """
+    counted = [f for f, role in FEATURE_ROLES.items() if role != "numeric"]
+    row = fitted_features(labelled, stats).agg(*[F.avg(f).alias(f) for f in counted]).first()
+    return {f: 0.0 for f in FEATURES} | {f: float(row[f] or 0.0) for f in counted}
+
+
+def explain_flags(df: DataFrame, model: LinearModel, stats: FeatureStats, averages: dict[str, float]) -> DataFrame:
+    """Why rows are flagged: the features that raised their margin above an average row's, strongest first.
+
+    A feature contributes its weight times the distance of its prepared value
+    from the average.  One row per flagged transaction and feature that
+    contributes more than 0; equal contributions are in order of feature name.
+    """
+    prepared = fitted_features(df, stats, [KEY])
+
+    def lowered(f: str) -> Column:
+        return -(F.lit(model.weights.get(f, 0.0)) * (F.col(f).cast("double") - F.lit(averages[f])))
+
+    # Sorted by how much each feature would lower the margin, so that the largest contribution comes first.
+    parts = F.array(*[F.struct(lowered(f).alias("lowered"), F.lit(f).alias("feature")) for f in FEATURES])
+    reasons = F.array_sort(F.filter(parts, lambda part: part["lowered"] < 0))
+    ranked = prepared.where(flag_of(model.margin())).select(KEY, F.posexplode(reasons).alias("rank", "reason"))
+    return ranked.select(
+        KEY, "reason.feature", (-F.col("reason.lowered")).alias("contribution"), (F.col("rank") + 1).cast("int").alias("position")
+    )
+
+
 def per_record_margin(model: LinearModel) -> Column:
     """Margin of one model over raw transaction columns in per-record mode.
 

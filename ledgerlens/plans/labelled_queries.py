@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators.history import history_features
 from ledgerlens.schema import drop_label
 from ledgerlens.session import prepare, work_dir
 from ledgerlens.sources.tables import read_labelled
@@ -34,3 +35,8 @@ def publish_labelled_transactions(spark: SparkSession, base_dir: str) -> DataFra
     folder = work_dir(prepare(spark), "published")
     publish(encode_messages(read_labelled(spark, base_dir)), folder=folder)
     return spark.read.text(folder)
+
+
+def build_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each labelled transaction's customer had done strictly before it, as training input."""
+    return history_features(read_labelled(spark, base_dir))

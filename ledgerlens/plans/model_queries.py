@@ -13,6 +13,8 @@ from ledgerlens.operators import topic as T
 from ledgerlens.operators.features import FeatureStats, encode, fitted_features, per_record_features, standardize
 from ledgerlens.operators.scoring import (
     LinearModel,
+    average_features,
+    explain_flags,
     flag_of,
     load_models,
     pick_model,
@@ -262,3 +264,27 @@ def compare_retrained_model_on_later_data(spark: SparkSession, base_dir: str, sp
     models = load_models(read_models(spark, base_dir)) + [replace(retrained, name="retrained")]
     compared = E.ranking_quality(later, models, stats)
     return compared.withColumn("auc", F.when(F.lit(trainable) | (F.col("model_name") != "retrained"), F.col("auc")))
+
+
+def explain_fraud_flags(spark: SparkSession, base_dir: str, model_name: str = LIVE_MODEL) -> DataFrame:
+    """For each stored transaction a model flags: the features that raised its margin, strongest first."""
+    labelled = read_labelled(spark, base_dir)
+    model = pick_model(load_models(read_models(spark, base_dir)), model_name)
+    stats = FeatureStats.fit(labelled)
+    return explain_flags(read_store(spark, base_dir), model, stats, average_features(labelled, stats))
+
+
+_CONTRIBUTIONS = " UNION ALL ".join(
+    f"SELECT transaction_id, '{f}' AS feature, w.w_{f} * (s.f_{f} - "
+    + ("0" if f in NUMERIC else f"coalesce((SELECT avg(f_{f}) FROM known), 0)")
+    + f") AS contribution FROM stored s, w WHERE {margin_sql('s.f_')} > 0"
+    for f in FEATURES
+)
+EXPLAIN_FRAUD_FLAGS_SQL = f"""
+WITH stored AS ({fitted_features_sql("txn_store", ["transaction_id"])}),
+known AS ({fitted_features_sql("labelled_txns", ["transaction_id"])}),
+w AS (SELECT * FROM ({model_weights_sql()}) WHERE model_name = '{LIVE_MODEL}')
+SELECT transaction_id, feature, contribution,
+       CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY contribution DESC, feature) AS INTEGER) AS position
+FROM ({_CONTRIBUTIONS}) WHERE contribution > 0
+"""

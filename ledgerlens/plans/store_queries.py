@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators.cases import fraud_cases
+from ledgerlens.operators.masking import masked
 from ledgerlens.operators.store import write_date_partitioned
 from ledgerlens.plans.sql_snippets import written_date_sql
 from ledgerlens.schema import STORED_COLUMNS
@@ -314,3 +318,22 @@ def date_partitioned_store_snapshot(spark: SparkSession, base_dir: str, path: st
 
 
 DATE_PARTITIONED_STORE_SNAPSHOT_SQL = f"SELECT *, {_DATE} AS date FROM txn_store"
+
+
+def group_fraud_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged stored transactions grouped into cases by shared customers, cards, devices and addresses."""
+    return fraud_cases(read_store(spark, base_dir))
+
+
+def export_masked_transactions(
+    spark: SparkSession, base_dir: str, key: bytes | None = None, path: str | None = None
+) -> DataFrame:
+    """Write a copy of the store with pseudonyms for personal data; read it back.
+
+    Keep ``key`` secret, and pass it again for the same pseudonyms in a later
+    export.  Without one, a new key is made and forgotten.
+    """
+    store = read_store(spark, base_dir)
+    path = path or work_dir(spark, "masked")
+    masked(store, key or secrets.token_bytes(32)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

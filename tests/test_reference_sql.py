@@ -42,6 +42,7 @@ CASES = [
     (MQ.rescore_stored_transactions, MQ.RESCORE_STORED_TRANSACTIONS_SQL),
     (MQ.compare_models_flag_agreement, MQ.COMPARE_MODELS_FLAG_AGREEMENT_SQL),
     (MQ.evaluate_fraud_model, MQ.EVALUATE_FRAUD_MODEL_SQL),
+    (MQ.explain_fraud_flags, MQ.EXPLAIN_FRAUD_FLAGS_SQL),
 ]
 
 
