@@ -35,6 +35,8 @@ MISSING_FEATURE = "missing_feature"
 UNEXPECTED_FEATURE = "unexpected_feature"
 NON_FINITE = "non_finite"
 TYPE_MISMATCH = "type_mismatch"
+#: Messages rejected for these can be applied once the features at fault are blanked.
+REPAIRABLE = [MISSING_FEATURE, UNEXPECTED_FEATURE, NON_FINITE, TYPE_MISMATCH]
 REJECT_REASONS = [MALFORMED_JSON, MISSING_ID, MISSING_FEATURE, UNEXPECTED_FEATURE, NON_FINITE, TYPE_MISMATCH]
 
 _INTEGRAL_FEATURES = ["distance_from_home", "transaction_hour"]
@@ -186,6 +188,25 @@ def decode_valid(classified: DataFrame) -> DataFrame:
     return valid.select("partition", "offset", F.col("timestamp").alias("message_time"), *decoded_fields())
 
 
+def _repaired_field(name: str, type_name: str) -> Column:
+    value = _decode_field(name, type_name)
+    if name not in FEATURES:
+        return value
+    return F.when(_type_ok(F.col(PARSED), name) & ~F.coalesce(_is_non_finite(F.col(PARSED), name), F.lit(False)), value)
+
+
+def decode_repaired(classified: DataFrame) -> DataFrame:
+    """Typed rows of the repairable rejects of a classified frame, with their topic position and ``text``.
+
+    A feature that is absent, non-finite or of the wrong type becomes NULL, and keys
+    that aren't transaction fields are dropped; only a ``text`` that is a string is kept.
+    """
+    rejected = classified.where(F.col("reject_reason").isin(REPAIRABLE))
+    note = F.when(_json_type(F.col(PARSED), "text") == "STRING", F.try_variant_get(_value(F.col(PARSED), "text"), "$", "string"))
+    fields = [_repaired_field(name, t).alias(name) for name, t in TRANSACTION_FIELDS]
+    return rejected.select("partition", "offset", F.col("timestamp").alias("message_time"), *fields, note.alias("text"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): a redelivered message is kept once.
 
@@ -197,7 +218,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 __all__ = [
     "REJECT_REASONS",
+    "REPAIRABLE",
     "classify",
+    "decode_repaired",
     "decode_valid",
     "decoded_fields",
     "distinct_messages",

@@ -189,6 +189,12 @@ def scored_versions(messages: DataFrame, flag: F.Column | None = None, model: Li
     return message_versions(rows)
 
 
+def repaired_versions(rejected: DataFrame, model: LinearModel) -> DataFrame:
+    """Rejected messages that can be repaired, as store versions flagged by ``model`` (per-record)."""
+    rows = score_messages(M.decode_repaired(classified(rejected.select(*RAW_COLUMNS))), model)
+    return message_versions(rows, F.col("text"))
+
+
 def upsert_changes(messages: DataFrame, store: DataFrame) -> DataFrame:
     """Per transaction id with valid messages: inserted or replaced, and versions applied."""
     per_id = decoded(messages).groupBy(KEY).agg(F.count(F.lit(1)).alias("versions_applied"))

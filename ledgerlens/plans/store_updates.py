@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.messages import REPAIRABLE
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators import store as S
 from ledgerlens.operators import topic as T
 from ledgerlens.operators.evaluation import manual_overrides
-from ledgerlens.operators.scoring import load_models, pick_model
+from ledgerlens.operators.scoring import LinearModel, load_models, pick_model
 from ledgerlens.session import prepare, work_dir
-from ledgerlens.sources.attempts import write_attempt
+from ledgerlens.sources.attempts import latest_attempt, write_attempt
 from ledgerlens.sources.tables import read_manual_entries, read_messages, read_models, read_store, table_path
 from ledgerlens.sources.topic import ordered_messages, read_topic
 
@@ -35,12 +36,18 @@ def backfill_store_from_topic(spark: SparkSession, base_dir: str, root: str | No
     table, and what a broken run left is never read.
     """
     root = root or work_dir(prepare(spark), "backfill")
-    return _apply_topic(spark, base_dir, read_messages(spark, base_dir), root, table_path(base_dir, "txn_store"))
+    return _apply_topic(spark, base_dir, read_messages(spark, base_dir), root, table_path(base_dir, "txn_store")).current()
 
 
-def _apply_topic(spark: SparkSession, base_dir: str, messages: DataFrame, root: str, base_path: str | None) -> DataFrame:
-    """Score ``messages``, write quarantine and versions under ``root``, and return the table."""
-    model = pick_model(load_models(read_models(spark, base_dir)), LIVE_MODEL)
+def _live_model(spark: SparkSession, base_dir: str) -> LinearModel:
+    return pick_model(load_models(read_models(spark, base_dir)), LIVE_MODEL)
+
+
+def _apply_topic(
+    spark: SparkSession, base_dir: str, messages: DataFrame, root: str, base_path: str | None
+) -> S.VersionedStore:
+    """Score ``messages``, write quarantine and versions under ``root``, and return the store."""
+    model = _live_model(spark, base_dir)
     outcomes = spark.read.parquet(write_attempt(T.outcomes(messages, model), f"{root}/outcomes"))
     rejected = outcomes.where(F.col("outcome") == "rejected").select(
         "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reject_reason"
@@ -48,6 +55,24 @@ def _apply_topic(spark: SparkSession, base_dir: str, messages: DataFrame, root:
     write_attempt(rejected.dropDuplicates(["partition", "offset"]), f"{root}/quarantine")
     store = S.VersionedStore(spark, f"{root}/store", base_path)
     store.write_versions(S.message_versions(outcomes.where(F.col("outcome") == "valid")), "backfill", 0)
+    return store
+
+
+def recover_rejected_messages(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the topic, then repair the messages it rejected and apply those too; return the table.
+
+    A repaired message is a version at its own place in the topic, so it never
+    overwrites a later one.  Only the quarantine is parsed again.  What can't be
+    repaired stays aside under ``<root>/unrepaired`` with its reason.  The
+    table is a new snapshot, which readers use once it is complete; running
+    the job again with the same ``root`` leaves it as it is.
+    """
+    root = root or work_dir(prepare(spark), "recovery")
+    store = _apply_topic(spark, base_dir, read_messages(spark, base_dir), root, table_path(base_dir, "txn_store"))
+    rejected = spark.read.parquet(latest_attempt(spark, f"{root}/quarantine"))
+    write_attempt(rejected.where(~F.col("reject_reason").isin(REPAIRABLE)), f"{root}/unrepaired")
+    store.write_versions(T.repaired_versions(rejected, _live_model(spark, base_dir)), "repaired", 0)
+    store.compact()
     return store.current()
 
 
@@ -59,7 +84,7 @@ def publish_and_score(spark: SparkSession, base_dir: str, labelled: DataFrame, r
     Running the job again with the same ``root`` leaves the table as it is.
     """
     topic = write_attempt(ordered_messages(labelled), f"{root}/topic")
-    return _apply_topic(spark, base_dir, read_topic(spark, topic), root, None)
+    return _apply_topic(spark, base_dir, read_topic(spark, topic), root, None).current()
 
 
 def summary_after_stream(spark: SparkSession, base_dir: str) -> DataFrame:
