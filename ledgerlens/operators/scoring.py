@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,7 +173,7 @@ def score_with_predictor(
                 continue
             pred = predictor.predict(batch[features])
             result = batch[keep].copy()
-            result["is_fraudulent"] = [bool(p) for p in pred]
+            result["is_fraudulent"] = np.asarray(pred).astype(bool)
             yield result
 
     return prepared.select(*cols).mapInPandas(run, out_schema)
