@@ -4,6 +4,8 @@ import os
 
 import pyarrow.parquet as pq
 
+from tests.conftest import TABLES
+
 
 def land_in_chunks(source_file, folder, chunks):
     """Split a parquet table by row order into ``chunks`` files; return their paths (unwritten)."""
@@ -19,3 +21,10 @@ def land(part, folder, index):
     path = os.path.join(folder, f"part-{index:05d}.parquet")
     pq.write_table(part, path)
     return path
+
+
+def in_folders(spark, base, to, files):
+    """Copy the tables in ``base`` so that each is a folder of ``files`` files; return the copy's path."""
+    for name in TABLES:
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(files).write.parquet(f"{to}/{name}.parquet")
+    return to

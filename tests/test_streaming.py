@@ -17,7 +17,7 @@ from ledgerlens.streaming import monitors as MON
 from ledgerlens.streaming.scoring import ScoringStream, per_record_flagger
 from ledgerlens.streaming.sources import topic_stream
 from tests.conftest import rows_of
-from tests.streams import land, land_in_chunks
+from tests.streams import in_folders, land, land_in_chunks
 
 
 def live_model(spark, base):
@@ -319,3 +319,24 @@ def test_ranges_merge_where_they_touch(spark):
     rows = [(0, 5, 9), (0, 0, 3), (0, 4, 4), (0, 6, 7), (0, 12, 12), (0, 12, 12), (1, 3, 3), (1, 1, 1)]
     merged = merged_ranges(spark.createDataFrame(rows, "partition int, first long, last long"))
     assert sorted(map(tuple, merged.collect())) == [(0, 0, 9), (0, 12, 12), (1, 1, 1), (1, 3, 3)]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, sf001, tmp_path_factory):
+    return in_folders(spark, sf001, str(tmp_path_factory.mktemp("folders")), 3)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_message_stream",
+        "stream_manual_entries",
+        "stream_customer_velocity",
+    ],
+)
+def test_tables_may_be_folders_of_files(spark, sf001, folders, name):
+    from ledgerlens.plans import stream_queries as STQ
+
+    # Sums of amounts depend on the order of the rows in their last digits.
+    split, whole = (rows_of(getattr(STQ, name)(spark, base).drop("amount_total").collect()) for base in (folders, sf001))
+    assert split and split == whole
