@@ -332,6 +332,7 @@ def folders(spark, sf001, tmp_path_factory):
         "score_message_stream",
         "stream_manual_entries",
         "stream_customer_velocity",
+        "stream_event_hour_counts_with_lateness",
     ],
 )
 def test_tables_may_be_folders_of_files(spark, sf001, folders, name):
