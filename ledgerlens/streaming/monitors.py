@@ -22,6 +22,7 @@ from ledgerlens.sources.attempts import BatchResults
 from ledgerlens.schema import KEY, LABEL
 from ledgerlens.sources.topic import encode_messages
 from ledgerlens.streaming.delivery import append_new, each_once, running_totals
+from ledgerlens.streaming.sources import table_stream
 
 def store_result_hook(
     store: VersionedStore, results: BatchResults, compute: Callable[[DataFrame], DataFrame]
@@ -172,29 +173,16 @@ def customer_velocity_stream(
     return append_stream(out, path, checkpoint, trigger)
 
 
-def publish_stream(
-    spark: SparkSession,
-    landing: str,
-    out_path: str,
-    checkpoint: str,
-    file_glob: str | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def publish_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish labelled files landing in a folder as JSON messages (label dropped).
 
     The landing files' schema is read first; without the label column the
     job fails before publishing anything.
     """
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    schema = reader.parquet(landing).schema
+    schema = spark.read.parquet(landing).schema
     if LABEL not in schema.fieldNames():
         raise ValueError(f"landing files have no {LABEL!r} column; refusing to publish")
-    stream = spark.readStream.schema(schema)
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
-    messages = encode_messages(stream.parquet(landing))
+    messages = encode_messages(table_stream(spark, landing, schema))
     return (
         messages.writeStream.format("text")
         .option("path", out_path)
