@@ -332,6 +332,7 @@ def folders(spark, sf001, tmp_path_factory):
         "score_message_stream",
         "stream_manual_entries",
         "stream_customer_velocity",
+        "stream_scored_message_log",
         "stream_reject_counts",
         "stream_publish_labelled",
         "stream_land_raw_messages",
