@@ -48,3 +48,10 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
 def test_requests_are_broadcast_not_shuffled_with_the_store(spark, sf001):
     plan = plan_of(SQ.fraud_trends_for_requests(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_validation_finds_each_type_once(spark, sf001):
+    reasons = TQ.classify_message_rejects(spark, sf001).select("reject_reason")
+    found = reasons._jdf.queryExecution().optimizedPlan().toString().count("schemaOfVariant(")
+    # The id and the 15 features.
+    assert 0 < found <= 16
