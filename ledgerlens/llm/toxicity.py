op3_toxicity: count only word pairs near lexicon entries, and move no texts

Symptom: Learning the lexicon shuffled 404 MB for 0.51 GB of input, and 148 MB for 0.10 GB.
Evidence: 291 of the 404 MB were counts of words and word pairs, though a pair matters only if one of its words begins like an entry. Another 111 MB were texts on their way to their labels.
Fix: Count words first, and then only the pairs around the entries found. Sample the labels before the join and broadcast them; the sample has about 20,000 labels at any input size.
Effect: at 0.6 GB of input CPU 437 -> 462 s, shuffle 0.18 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.45 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 42 MB; at 6 GB of input CPU 2052 -> 1977 s, shuffle 0.24 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 12.40 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 54 -> 54 MB; with hot keys, at 0.6 GB of input CPU 270 -> 268 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 50 -> 38 MB.

@@ -23,7 +23,7 @@ import functools
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -96,41 +96,67 @@ class Lexicon:
         return 1 / (1 + np.exp(-np.clip(self.coefficients[0] + signals @ np.array(self.coefficients[1:]), -500, 500)))
 
 
-def _features(text: str | None) -> set[str]:
-    found = words(text)
-    single = set(found)
-    stems = {f" {w[:n]}" for w in single for n in STEMS if n <= len(w)}
-    return stems | {f" {w} " for w in single} | {f" {a}  {b} " for a, b in zip(found, found[1:])}
+def _singles(text: str | None) -> set[str]:
+    """The beginnings of a text's words, and its whole words."""
+    found = set(words(text))
+    return {f" {w[:n]}" for w in found for n in STEMS if n <= len(w)} | {f" {w} " for w in found}
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), COUNTED_TOGETHER):
-            some = batch.slice(start, COUNTED_TOGETHER)
-            counts = Counter(), Counter()
-            for text, toxic in zip(some.column("text").to_pylist(), some.column("toxic").to_pylist()):
-                counts[bool(toxic)].update(_features(text))
-            entries = list(counts[0] | counts[1])
-            numbers = [pa.array([own[e] for e in entries], pa.int64()) for own in counts]
-            yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), numbers[1], numbers[0]], ["entry", "toxic", "clean"])
+def _beginning_with(stems: set[str]) -> Callable[[set[str]], set[str]]:
+    """Finds those of some words that begin with one of ``stems``."""
+    lengths = {len(s) for s in stems}
+    return lambda found: {w for w in found if any(f" {w}"[:n] in stems for n in lengths)}
 
 
-def _weights(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
-    """Entries that mark toxic documents, and the exceptions to them."""
+def _pairs_around(stems: set[str]) -> Callable[[str | None], set[str]]:
+    """Finds the pairs of words in a text of which one begins with one of ``stems``."""
+    beginning = _beginning_with(stems)
+
+    def pairs(text: str | None) -> set[str]:
+        found = words(text)
+        near = beginning(set(found))
+        return {f" {a}  {b} " for a, b in zip(found, found[1:]) if a in near or b in near}
+
+    return pairs
+
+
+def _document_counts(sample: DataFrame, features: Callable[[str | None], set[str]]) -> DataFrame:
+    """How many toxic and clean documents have each of their ``features``, if enough of a class have it."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), COUNTED_TOGETHER):
+                some = batch.slice(start, COUNTED_TOGETHER)
+                counts = Counter(), Counter()
+                for text, toxic in zip(some.column("text").to_pylist(), some.column("toxic").to_pylist()):
+                    counts[bool(toxic)].update(features(text))
+                entries = list(counts[0] | counts[1])
+                numbers = [pa.array([own[e] for e in entries], pa.int64()) for own in counts]
+                yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), numbers[1], numbers[0]], ["entry", "toxic", "clean"])
+
+    counts = sample.mapInArrow(counted, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return counts.where(F.greatest("toxic", "clean") >= SUPPORT)
+
+
+def _weights(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Entries that mark toxic documents, and the exceptions to them.
+
+    An exception has a word that begins like an entry.  Most pairs of words have
+    none, so pairs are counted once the entries are known.
+    """
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    counts = counts.withColumn("odds", odds)
-    single = ~F.col("entry").rlike(r"\S  \S")
-    telling = counts.where(single & (F.col("toxic") >= SUPPORT) & (F.col("odds") >= TOXIC_ODDS)).select("entry", "odds").collect()
+    singles = written(_document_counts(sample, _singles), "lexicon-counts")
+    telling = singles.where((F.col("toxic") >= SUPPORT) & (odds >= TOXIC_ODDS)).select("entry", odds.alias("odds")).collect()
     entries = {r.entry: r.odds for r in telling}
     if entries:
-        stems = {r.entry.rstrip() for r in telling}
-        lengths = {len(s) for s in stems}
-        harmless = counts.where((F.col("clean") >= SUPPORT) & (F.col("odds") <= HARMLESS_ODDS) & F.col("entry").endswith(" "))
+        stems = {e.rstrip() for e in entries}
+        harmless = (F.col("clean") >= SUPPORT) & (odds <= HARMLESS_ODDS) & F.col("entry").endswith(" ")
         # Both tables come from a bounded number of documents.
-        for r in harmless.select("entry").collect():
-            starts = [i for i in range(len(r.entry)) if r.entry[i] == " "]
-            if any(r.entry[i : i + n] in stems for i in starts for n in lengths):
-                entries.setdefault(r.entry, 0.0)
+        harmless_words = {r.entry.strip() for r in singles.where(harmless).select("entry").collect()}
+        exceptions = [f" {w} " for w in _beginning_with(stems)(harmless_words)]
+        exceptions += [r.entry for r in _document_counts(sample, _pairs_around(stems)).where(harmless).select("entry").collect()]
+        for entry in exceptions:
+            entries.setdefault(entry, 0.0)
     return entries
 
 
@@ -145,16 +171,25 @@ def _fit_score(signals: np.ndarray, toxic: np.ndarray, steps: int = 50, penalty:
     return tuple(float(v) for v in at)
 
 
-def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
-    """A lexicon from documents with ``doc_id``, ``text`` and the label ``toxic`` (0 or 1; NULL is left out)."""
+def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, texts: DataFrame | None = None) -> Lexicon:
+    """A lexicon from documents with ``doc_id``, ``text`` and the label ``toxic`` (0 or 1; NULL is left out).
+
+    With ``texts``, a table of ``doc_id`` and ``text``, ``labelled`` needn't hold the texts.
+    """
     known = labelled.where("toxic is not null")
-    sample = known.where(sampled("doc_id", most, known.count())).select("text", "toxic").cache()
+    if texts is None:
+        sample = known.where(sampled("doc_id", most, known.count()))
+    else:
+        ids = texts.select("doc_id")
+        chosen = known.join(ids, "doc_id", "left_semi").where(sampled("doc_id", most, known.join(ids, "doc_id").count()))
+        # The sample has about ``most`` labels at any size, so they go to the texts and no text is shuffled.
+        sample = texts.join(F.broadcast(chosen), "doc_id")
+    sample = sample.select("text", "toxic").cache()
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Lexicon()
-    counts = sample.mapInArrow(_counted, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lexicon = Lexicon(_weights(written(counts.where(F.greatest("toxic", "clean") >= SUPPORT), "lexicon-counts"), toxic, clean))
+    lexicon = Lexicon(_weights(sample, toxic, clean))
     rows = sample.select(signals_column("text", lexicon).alias("s"), "toxic").select("s.*", "toxic").toPandas()
     sample.unpersist()
     return Lexicon(lexicon.entries, _fit_score(rows[["weight", "density"]].to_numpy(), rows["toxic"].to_numpy()))
@@ -192,6 +227,6 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``toxic``.  Columns of ``docs`` with one of the new names are replaced.
     """
     learned = labels.where(~held_out("doc_id")).select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(learned, "doc_id"))
+    lexicon = learn_lexicon(learned, texts=docs.select("doc_id", "text"))
     scored = docs.withColumn("held_out", held_out("doc_id")).withColumn("score", toxicity_column("text", lexicon))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -1,18 +1,22 @@
 """Text operators against brute force and on odd rows."""
 
+import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from ledgerlens.llm import toxicity
 from ledgerlens.llm.licences import TEMPLATES, LicenceScanner, find_licences
 from ledgerlens.llm.line_dedup import remove_boilerplate
 from ledgerlens.llm.mixing import mix, mixed_documents
 from ledgerlens.llm.quality import classify_quality, learn_accuracies
 from ledgerlens.llm.runtime import ready, sampled
 from ledgerlens.llm.text_dedup import link_similar, similar_documents, without_near_duplicates
-from ledgerlens.llm.toxicity import held_out, learn_lexicon, toxicity_column
+from ledgerlens.llm.toxicity import held_out, learn_lexicon, score_documents, toxicity_column
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [f"{a}{b}{c}" for a in ("ba", "ko", "mi", "tru") for b in ("la", "ne", "so", "dri") for c in ("n", "r", "st", "l")]
@@ -155,6 +159,46 @@ def test_toxicity_learns_disguises_and_exceptions(spark):
     assert learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")).entries == {}
 
 
+def test_lexicon_equals_a_count_of_all_words_and_pairs(spark, monkeypatch):
+    # Made-up texts with an invented insult; a NULL, an empty text, a repeated row and a row without a label among them.
+    ending = lambda i: "you snarfhead" if i % 3 == 0 else "snarfhead valley" if i in (1, 4, 7, 10) else ""
+    rows = [(i, f"{prose(i, 12)} {ending(i)}", int(i % 3 == 0)) for i in range(60)]
+    rows += [(60, None, 1), (61, "", 0), (3, rows[3][1], 1), (62, "snarfhead again", None)]
+    found = {0: Counter(), 1: Counter()}
+    for _, text, toxic in rows[:-1]:
+        said = toxicity.words(text)
+        own = {f" {w[:n]}" for w in said for n in range(4, 10) if n <= len(w)} | {f" {w} " for w in said}
+        found[toxic].update(own | {f" {a}  {b} " for a, b in zip(said, said[1:])})
+    sizes = [sum(r[2] == t for r in rows) for t in (0, 1)]
+    odds = {e: math.log((found[1][e] + 0.5) / (sizes[1] + 1)) - math.log((found[0][e] + 0.5) / (sizes[0] + 1)) for e in found[0] | found[1]}
+    telling = {e: w for e, w in odds.items() if "  " not in e and found[1][e] >= 4 and w >= 2}
+    stems = tuple({e.rstrip() for e in telling})
+    harmless = {e for e, w in odds.items() if e.endswith(" ") and found[0][e] >= 4 and w <= 0.5 and any(f" {word}".startswith(stems) for word in e.split())}
+
+    counted, write = [], toxicity.written
+    monkeypatch.setattr(toxicity, "written", lambda df, job: counted.append(write(df, job)) or counted[-1])
+    entries = learn_lexicon(ready(spark).createDataFrame(rows, "doc_id long, text string, toxic int")).entries
+    assert entries == pytest.approx(telling | dict.fromkeys(harmless, 0.0)) and " snarfhead  valley " in harmless
+    # Pairs aren't counted with the single words, as most of them have no word that begins like an entry.
+    assert counted[0].where("entry like '%  %'").isEmpty()
+
+
+def test_texts_are_not_shuffled_to_their_labels(spark, monkeypatch):
+    # Made-up rows: a document that comes twice, labels that come twice, are NULL or have no document.
+    rows = [(i, f"{prose(i, 12)} {'you snarfhead' if i % 3 == 0 else ''}") for i in range(90)]
+    docs = ready(spark).createDataFrame([*rows, rows[3]], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, None if i == 5 else int(i % 3 == 0)) for i in [*range(120), 6, 6]], "doc_id long, toxic int")
+    samples, count = [], toxicity._document_counts
+    monkeypatch.setattr(toxicity, "_document_counts", lambda sample, features: samples.append(sample) or count(sample, features))
+    for most in (1_000, 40):
+        joined, apart = learn_lexicon(docs.join(labels, "doc_id"), most), learn_lexicon(labels, most, docs)
+        assert apart.entries == joined.entries and joined.entries
+        assert apart.coefficients == pytest.approx(joined.coefficients)
+    samples.clear()
+    score_documents(docs, labels)
+    assert "strategy=broadcast" in samples[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     base = f"{data_root}/sf0.1"
     docs, labels = (ready(spark).read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
