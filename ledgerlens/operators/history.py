build_history_features: shuffle fewer bytes to find distinct rows and new values

Symptom: The job shuffled 82 MB for 102,229 rows of output, from about 6 MB of Parquet.
Evidence: 26 MB were columns that no feature uses, sent only to find distinct rows. The instants of each customer were found twice, and long texts went through joins that had no more use for them.
Fix: A SHA-256 digest stands for the unused columns, both uses of the instants have the same plan so that Spark runs it once, and each value leaves the rows once it is looked up.
Effect: at 1 GB of input CPU 335 -> 378 s, shuffle 0.89 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 892 -> 773 s, shuffle 5.34 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 252 -> 271 MB; with hot keys, at 1 GB of input CPU 356 -> 336 s, shuffle 0.86 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -33,6 +33,8 @@ def _past_of_instants(rows: DataFrame) -> DataFrame:
         .groupBy("customer_id", "micros")
         .agg(F.sum("new_ids").alias("new_ids"))
         .withColumn("hour", F.floor(F.col("micros") / F.lit(_HOUR)))
+        # Joining by hours would add this filter to one of the two uses below; with it in both, Spark finds the instants once.
+        .where(F.col("hour").isNotNull())
     )
     hours = instants.groupBy("customer_id", "hour").agg(F.sum("new_ids").alias("ids"), F.max("micros").alias("latest"))
     earlier_hours = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,6 +55,19 @@ def _past_of_instants(rows: DataFrame) -> DataFrame:
     )
 
 
+def _told_apart(labelled: DataFrame) -> DataFrame:
+    """The columns in use, and what else tells rows apart in as few bytes as possible.
+
+    A SHA-256 digest stands for the other columns.  Floating-point ones stay as
+    they are, since only Spark's grouping takes 0.0 and -0.0 for equal.
+    """
+    used = [KEY, "customer_id", "timestamp", LABEL, *NEW_VALUES.values()]
+    used += [c for c, t in labelled.dtypes if t in ("double", "float") and c not in used]
+    others = F.array(*[F.col(c).cast("string") for c in labelled.columns if c not in used])
+    # Hexadecimal digits keep every byte of a text, and neither a comma nor NULL's dash is one.
+    return labelled.select(*used, F.unhex(F.sha2(F.array_join(F.transform(others, F.hex), ",", "-"), 256)).alias("digest"))
+
+
 def history_features(labelled: DataFrame) -> DataFrame:
     """Each distinct labelled row with a customer and an event time, and features of its customer's past.
 
@@ -60,13 +75,15 @@ def history_features(labelled: DataFrame) -> DataFrame:
     NULL without a past, and ``new_country``, ``new_merchant`` and
     ``new_device`` say that the row's value wasn't seen before (NULL for NULL).
     """
-    timed = deduplicate(labelled).withColumn("event_time", event_time(F.col("timestamp")))
+    timed = deduplicate(_told_apart(labelled)).withColumn("event_time", event_time(F.col("timestamp")))
     timed = timed.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-    columns = [KEY, "customer_id", "event_time", F.unix_micros("event_time").alias("micros"), LABEL, *NEW_VALUES.values()]
+    columns = [KEY, "customer_id", F.unix_micros("event_time").alias("micros"), LABEL, *NEW_VALUES.values()]
     rows = written(timed.select(*columns), "history")
-    out = rows.join(_past_of_instants(rows), ["customer_id", "micros"])
-    for feature, column in NEW_VALUES.items():
+    out = rows
+    # A value leaves the rows once it is looked up, the longest first, so that later joins move less.
+    for feature, column in reversed(NEW_VALUES.items()):
         # A value is new until the instant after its first one.
         first = rows.where(F.col(column).isNotNull()).groupBy("customer_id", column).agg(F.min("micros").alias("first"))
-        out = out.join(first, ["customer_id", column], "left").withColumn(feature, F.col("micros") <= F.col("first")).drop("first")
+        out = out.join(first, ["customer_id", column], "left").withColumn(feature, F.col("micros") <= F.col("first")).drop("first", column)
+    out = out.join(_past_of_instants(rows), ["customer_id", "micros"]).withColumn("event_time", F.timestamp_micros("micros"))
     return out.select(KEY, "customer_id", "event_time", LABEL, "earlier_transactions", "seconds_since_previous", *NEW_VALUES)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import event_time
+from ledgerlens.operators import history
 from ledgerlens.operators.history import NEW_VALUES, history_features
+from ledgerlens.operators.quality import deduplicate
 from ledgerlens.plans.labelled_queries import build_history_features
 from ledgerlens.schema import LABELLED_FIELDS
 from tests.conftest import rows_of
@@ -49,3 +51,16 @@ def test_ties_repeats_and_nulls(spark):
     last = next(r for r in found if r.transaction_id == "c")
     assert (last.earlier_transactions, last.seconds_since_previous, last.new_country) == (2, 122_399.5, False)
     assert history_features(labelled.limit(0)).collect() == []
+
+
+def test_rows_are_told_apart_by_columns_not_in_use(spark, monkeypatch):
+    # Made-up rows of one payment: a text in one column or the next, NULL, empty, a comma, and both zeros, which are equal.
+    others = [{"city": "x"}, {"city": None, "city_size": "x"}, {"city": ""}, {"city": "-"}, {"city": "x,y"}, {"amount": 0.0}, {"amount": -0.0}, {"city": "x"}]
+    same = {"transaction_id": "a", "customer_id": "c", "timestamp": "2025-01-01 10:00:00", "country": "FR"}
+    full = [tuple((same | o).get(n) for n, _ in LABELLED_FIELDS) for o in others]
+    labelled = spark.createDataFrame(full, ", ".join(f"{n} {t}" for n, t in LABELLED_FIELDS))
+    grouped = []
+    monkeypatch.setattr(history, "deduplicate", lambda rows: grouped.append(rows) or deduplicate(rows))
+    assert history_features(labelled).count() == labelled.distinct().count() == 6
+    # Texts that no feature uses aren't shuffled to find the distinct rows.
+    assert not {"city", "ip_address", "velocity_last_hour"} & set(grouped[0].columns)
